@@ -7,9 +7,6 @@ the binary variant. All helpers return Columns and stay inside the JVM, except
 
 from __future__ import annotations
 
-import hashlib
-import json
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -134,20 +131,28 @@ def canonical(v: Column) -> Column:
     return F.to_json(v)
 
 
-def _md5_of_python_json(text: str | None) -> str | None:
-    if text is None:
-        return None
-    doc = json.loads(text)
-    dumped = json.dumps(doc, sort_keys=True)
-    return hashlib.md5(dumped.encode("utf-8")).hexdigest()
+def _python_json_md5_udf():
+    """Builds the UDF inside a closure so it is shipped to executors by value and
+    does not require this package to be installed there."""
 
+    def md5_of_python_json(bodies: pd.Series) -> pd.Series:
+        import hashlib
+        import json
 
-@F.pandas_udf(T.StringType())
-def python_json_md5(bodies: pd.Series) -> pd.Series:
-    """MD5 hex digest of ``json.dumps(doc, sort_keys=True)`` for each JSON text.
+        def one(text):
+            if text is None:
+                return None
+            dumped = json.dumps(json.loads(text), sort_keys=True)
+            return hashlib.md5(dumped.encode("utf-8")).hexdigest()
 
-    This is the content hash that keys documents without any identifier: keys
-    sorted at every level, ``", "`` and ``": "`` separators, non-ASCII escaped as
-    ``\\uXXXX``. Pass null for rows that do not need a hash; they cost nothing.
-    """
-    return bodies.map(_md5_of_python_json)
+        return bodies.map(one)
+
+    return F.pandas_udf(md5_of_python_json, T.StringType())
+
+
+python_json_md5 = _python_json_md5_udf()
+python_json_md5.__doc__ = """MD5 hex digest of ``json.dumps(doc, sort_keys=True)`` for each JSON text.
+
+This is the content hash that keys documents without any identifier: keys
+sorted at every level, ``", "`` and ``": "`` separators, non-ASCII escaped as
+``\\uXXXX``. Pass null for rows that do not need a hash; they cost nothing."""

@@ -11,34 +11,53 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SPACES = re.compile(r"\s+")
-# A term is a maximal run of Unicode letters, digits, apostrophes and hyphens.
-_TERM_CHARS = re.compile(r"(?:[^\W_]|['\-])+", re.UNICODE)
-
-
 def fold_name(name: str | None) -> str | None:
     """NFKD, drop combining marks, lower-case, trim and collapse blanks."""
     if name is None:
         return None
     decomposed = unicodedata.normalize("NFKD", name)
     stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return _SPACES.sub(" ", stripped.lower()).strip()
-
-
-@F.pandas_udf(T.StringType())
-def fold(names: pd.Series) -> pd.Series:
-    """Folded form of each name (see ``fold_name``)."""
-    return names.map(fold_name)
+    return re.sub(r"\s+", " ", stripped.lower()).strip()
 
 
 def comment_terms(text: str | None) -> list[str] | None:
     """Terms of a comment: NFC, lower-case, maximal runs of letters, digits, ' and -."""
     if text is None:
         return None
-    return _TERM_CHARS.findall(unicodedata.normalize("NFC", text).lower())
+    return re.findall(r"(?:[^\W_]|['\-])+", unicodedata.normalize("NFC", text).lower())
+
+
+def _udfs():
+    """The UDFs are built in a closure so they are shipped to executors by value;
+    the executors need no copy of this package."""
+
+    def fold_series(names: pd.Series) -> pd.Series:
+        import re as re_
+        import unicodedata as ud
+
+        def one(name):
+            if name is None:
+                return None
+            decomposed = ud.normalize("NFKD", name)
+            stripped = "".join(ch for ch in decomposed if not ud.combining(ch))
+            return re_.sub(r"\s+", " ", stripped.lower()).strip()
+
+        return names.map(one)
+
+    def terms_series(texts: pd.Series) -> pd.Series:
+        import re as re_
+        import unicodedata as ud
+        pattern = re_.compile(r"(?:[^\W_]|['\-])+")
+
+        def one(text):
+            if text is None:
+                return None
+            return pattern.findall(ud.normalize("NFC", text).lower())
+
+        return texts.map(one)
+
+    return (F.pandas_udf(fold_series, T.StringType()),
+            F.pandas_udf(terms_series, T.ArrayType(T.StringType())))
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def terms(texts: pd.Series) -> pd.Series:
-    """Array of terms for each comment (see ``comment_terms``)."""
-    return texts.map(comment_terms)
+fold, terms = _udfs()
