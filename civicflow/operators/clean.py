@@ -17,13 +17,6 @@ def request_timestamp(raw: DataFrame) -> Column:
     return D.parse_raw_date(F.col("date"))
 
 
-def add_calendar(df: DataFrame, ts: str = "date_demande") -> DataFrame:
-    """Adds annee, mois and jour_semaine (UTC with a UTC session)."""
-    t = F.col(ts)
-    return (df.withColumn("annee", F.year(t)).withColumn("mois", F.month(t))
-            .withColumn("jour_semaine", D.weekday_name(t)))
-
-
 def clean_requests(raw: DataFrame) -> DataFrame:
     """The fact table: rows with a readable request time and a non-null type,
     with calendar columns; nothing trimmed or case-changed. One projection and
