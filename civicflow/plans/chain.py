@@ -65,10 +65,13 @@ def load_files(spark: SparkSession, files: DataFrame, store: DataFrame, out_dir:
     ops_path = f"{out_dir}/operations"
     ops.write.mode("overwrite").parquet(ops_path)
     ops = spark.read.parquet(ops_path)
-    path = Z.write_snapshot(U.upsert(store, ops), f"{out_dir}/store")
+    # the exploded fields feed both the merge and the counters: explode once
+    rows = U.field_rows(store, ops).persist()
+    path = Z.write_snapshot(U.assemble(U.merge_fields(store, ops, rows)), f"{out_dir}/store")
     new_store = spark.read.parquet(path)
     metrics_path = f"{out_dir}/load_metrics"
-    U.upsert_metrics(store, ops).write.mode("overwrite").parquet(metrics_path)
+    U.upsert_metrics(store, ops, rows).write.mode("overwrite").parquet(metrics_path)
+    rows.unpersist()
     return LoadResult(new_store, spark.read.parquet(metrics_path), path)
 
 
