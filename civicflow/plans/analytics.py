@@ -180,3 +180,8 @@ SELECT commune, day, requests, s / 28 AS baseline_mean,
        sqrt(greatest(ss / 28 - (s / 28) * (s / 28), 0)) AS baseline_sd
 FROM b
 WHERE requests >= 5 AND requests > s / 28 + 3 * sqrt(greatest(ss / 28 - (s / 28) * (s / 28), 0))"""
+
+HEAVY_HITTER_DISTRICTS_SQL = """
+SELECT commune, quartier, count(*)::BIGINT AS approx_requests FROM published_requests
+WHERE commune IS NOT NULL AND quartier IS NOT NULL
+GROUP BY commune, quartier ORDER BY approx_requests DESC, commune, quartier LIMIT 20"""

@@ -114,3 +114,8 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.stage_counts(store, raw)
 
 
+
+
+# SQL over ``request_store`` (DuckDB dialect).
+
+CHECK_SOURCE_SQL = "SELECT count(*)::BIGINT AS rows, count(*) > 0 AS ok FROM request_store"

@@ -214,3 +214,12 @@ UNION ALL SELECT 'len_statut', count(*) FILTER (WHERE length(statut) > 50) FROM
 UNION ALL SELECT 'len_source_donnees', count(*) FILTER (WHERE length(source_donnees) > 50) FROM published_requests
 UNION ALL SELECT 'len_jour_semaine', count(*) FILTER (WHERE length(jour_semaine) > 20) FROM published_requests
 UNION ALL SELECT 'unique_stats_temporelles', count(*) FROM dup_monthly"""
+
+REGISTER_TABLES_SQL = """
+SELECT 'demandes_cleaned' AS table_name, count(*)::BIGINT AS rows FROM published_requests
+UNION ALL
+SELECT 'stats_type_localisation', count(*)::BIGINT FROM
+    (SELECT DISTINCT type_service, commune FROM published_requests WHERE commune IS NOT NULL) s
+UNION ALL
+SELECT 'stats_temporelles', count(*)::BIGINT FROM
+    (SELECT DISTINCT annee, mois, type_service FROM published_requests) m"""

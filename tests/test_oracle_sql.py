@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from civicflow.plans import analytics, processing, reports
+from civicflow.plans import analytics, intake, processing, reports
 from tests.conftest import duck, rows_of
 
 CASES = [
@@ -37,6 +37,9 @@ CASES = [
     (analytics.same_day_duplicate_reports, analytics.SAME_DAY_DUPLICATE_REPORTS_SQL, False),
     (analytics.outage_bursts, analytics.OUTAGE_BURSTS_SQL, False),
     (analytics.spike_alerts, analytics.SPIKE_ALERTS_SQL, False),
+    (analytics.heavy_hitter_districts, analytics.HEAVY_HITTER_DISTRICTS_SQL, True),
+    (intake.check_source, intake.CHECK_SOURCE_SQL, False),
+    (processing.register_tables, processing.REGISTER_TABLES_SQL, False),
 ]
 
 
