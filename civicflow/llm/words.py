@@ -17,8 +17,10 @@ from pyspark.sql import SparkSession
 #: Bytes or values hashed at once: bounds the temporary arrays for very long texts.
 BLOCK = 1 << 20
 
-_SOLID = np.ones(256, bool)
-_SOLID[[32, 9, 10, 11, 12, 13]] = False
+#: Bytes of words: anything but white space, or letters, digits and all beyond ASCII.
+SOLID = np.ones(256, bool)
+SOLID[[32, 9, 10, 11, 12, 13]] = False
+LETTERS = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
 def small_batches(spark: SparkSession, rows: int = 500) -> None:
@@ -92,12 +94,12 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)), offsets.astype(np.int64)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = SOLID) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Begin and end byte of every word, and the index of each row's first word
     (one more entry than rows)."""
     low, high = int(offsets[0]), int(offsets[-1])
     solid = np.zeros(high - low + 2, bool)
-    solid[1:-1] = _SOLID[data[low:high]]
+    solid[1:-1] = kind[data[low:high]]
     cut = np.zeros(high - low + 1, bool)
     cut[offsets - low] = True
     begins = np.flatnonzero(solid[1:] & (~solid[:-1] | cut)) + low
