@@ -139,7 +139,7 @@ def _contested_windows(length: int):
     return work
 
 
-def _cut(length: int, carry: bool):
+def _cut(length: int, carry: bool, respace: bool):
     """Texts without their repeated words, and the removal intervals."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = W.Hasher(1)
@@ -160,6 +160,10 @@ def _cut(length: int, carry: bool):
                 keep = np.cumsum(change[:-2], dtype=np.int8).astype(bool)
                 raw = r["data"][low:high].copy()
                 raw[ends[~last]] = 32
+                if not respace:
+                    whole = np.repeat(np.bincount(row[gone], minlength=part.num_rows) == 0, np.diff(r["offsets"]))
+                    keep |= whole
+                    raw = np.where(whole, r["data"][low:high], raw)
                 total = np.concatenate([[0], np.cumsum(keep)])
                 text = pa.LargeStringArray.from_buffers(
                     part.num_rows, pa.py_buffer(total[r["offsets"] - low].astype(np.int64)), pa.py_buffer(raw[keep]))
@@ -181,11 +185,12 @@ def _cut(length: int, carry: bool):
     return work
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 20, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 20, carry: tuple[str, ...] = (), respace: bool = True) -> DataFrame:
     """One row per document: ``doc_id``, ``text`` (kept words joined by one space),
     ``n_words`` before the removal, and ``removed``, the intervals [begin, end) of
     removed words. Columns named in ``carry`` come along inside the struct ``row``,
-    so their names cannot clash. Documents need a unique, non-null doc_id.
+    so their names cannot clash. Without ``respace``, texts that lose nothing keep
+    their white space. Documents need a unique, non-null doc_id.
     """
     W.small_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text")
@@ -205,7 +210,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, carry: tuple[str
                .groupBy(F.col("doc_id").alias("again_id")).agg(F.collect_list("start").alias("repeats")))
     kind = f", row {rows.schema['row'].dataType.simpleString()}" if carry else ""
     return (placed.join(repeats, placed.doc_id == repeats.again_id, "left").drop("again_id")
-            .mapInArrow(_cut(length, bool(carry)),
+            .mapInArrow(_cut(length, bool(carry), respace),
                         "doc_id long, text string, n_words long, removed array<struct<begin:int,end:int>>" + kind))
 
 
