@@ -27,7 +27,7 @@ from civicflow.llm import words as W
 
 EXAMPLES = 30_000
 #: Terms kept, and the least chi-squared statistic that one needs.
-TERMS, CHI2 = 4000, 15.0
+TERMS, CHI2 = 500, 15.0
 #: Bytes of a word that stand for its inflected and compound forms.
 STEM = 6
 OFTEN = 3
@@ -127,18 +127,24 @@ class Examples:
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The most similar examples by cosine, best first; ties by id order."""
         bound = weights @ self.most[terms]
+        order = np.argsort(-bound, kind="stable")
         best, cosine = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= (cosine[-1] if len(cosine) == NEIGHBOURS else 0):
+        done, step = 0, 4
+        while done < self.blocks:
+            blocks = order[done:done + step]
+            blocks = blocks[bound[blocks] > (cosine[-1] if len(cosine) == NEIGHBOURS else 0)]
+            if not len(blocks):
                 break
-            total = np.zeros(BLOCK)
-            for t, w in zip(terms * self.blocks + block, weights):
-                a, b = self.first[t], self.first[t + 1]
-                total[self.example[a:b] - block * BLOCK] += w * self.weight[a:b]
+            slots = (terms[:, None] * self.blocks + blocks).ravel()
+            first, size = self.first[slots], self.first[slots + 1] - self.first[slots]
+            posting = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            total = np.bincount(self.example[posting], minlength=len(self.ids),
+                                weights=np.repeat(np.repeat(weights, len(blocks)), size) * self.weight[posting])
             some = np.flatnonzero(total)
-            best, cosine = np.append(best, some + block * BLOCK), np.append(cosine, total[some])
-            order = np.lexsort((best, -cosine))[:NEIGHBOURS]
-            best, cosine = best[order], cosine[order]
+            best, cosine = np.append(best, some), np.append(cosine, total[some])
+            nearest = np.lexsort((best, -cosine))[:NEIGHBOURS]
+            best, cosine = best[nearest], cosine[nearest]
+            done, step = done + step, 4 * step
         return best, cosine
 
     def score(self, best: np.ndarray, cosine: np.ndarray) -> float:
