@@ -21,6 +21,9 @@ _PATTERN_SHAPES = {
 # timestamp_seconds overflows beyond about 9.2e12 seconds; keep well inside.
 _MAX_EPOCH_SECONDS = 9_000_000_000_000
 
+# A cast alone would also take Java's type suffixes, as in "17d".
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def parse_pattern(text: Column, pattern: str) -> Column:
     """Timestamp of ``text`` under ``pattern``; the whole text must match, with
@@ -33,7 +36,7 @@ def parse_epoch_seconds(text: Column) -> Column:
     """Timestamp of epoch seconds given as a number or numeric text. The fraction
     is dropped (towards zero) and the value is never rescaled."""
     d = text.try_cast("double")
-    ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < _MAX_EPOCH_SECONDS)
+    ok = text.rlike(_NUMBER) & d.isNotNull() & (F.abs(d) < _MAX_EPOCH_SECONDS)
     return F.when(ok, F.timestamp_seconds(d.cast("long")))
 
 

@@ -21,18 +21,16 @@ def _path(alias: str) -> str:
 
 
 def parse_any(body: Column) -> Column:
-    """Variant of a JSON text, or null when it is not one complete JSON value.
+    """Variant of a JSON text, or null when it is not exactly one JSON value.
 
-    ``try_parse_json`` already rejects syntax errors and repeated field names; it
-    stops after the first value, so text trailing a closed object or array is
-    caught by checking the last non-blank character.
+    ``try_parse_json`` rejects syntax errors and repeated field names but stops after
+    the first value. The text is therefore parsed as a field of an object whose
+    other field, named by the text's digest, must follow it.
     """
-    v = F.try_parse_json(body)
-    trailing_ok = (
-        ~body.rlike("^" + _WS + "[\\[{]")
-        | body.rlike("[\\]}]" + _WS + "$")
-    )
-    return F.when(trailing_ok, v)
+    mark = F.md5(body.cast("binary"))
+    held = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit(',"'), mark, F.lit('":1}'))),
+                             "$", "map<string,variant>")
+    return F.when((F.size(held) == 2) & F.map_contains_key(held, mark), F.try_element_at(held, F.lit("v")))
 
 
 def is_object_text(body: Column) -> Column:

@@ -86,11 +86,12 @@ def approx_median_resolution_by_type(keyed: DataFrame, accuracy: int = 10000) ->
 
 
 def month_starts(first: str = "2023-02-01", last: str = "2026-02-01") -> list[dt.datetime]:
-    out, d = [], dt.datetime.fromisoformat(first)
-    end = dt.datetime.fromisoformat(last)
+    """First instants (UTC) of the months from ``first`` to ``last``."""
+    out, d = [], dt.datetime.fromisoformat(first).replace(tzinfo=dt.timezone.utc)
+    end = dt.datetime.fromisoformat(last).replace(tzinfo=dt.timezone.utc)
     while d <= end:
         out.append(d)
-        d = dt.datetime(d.year + (d.month // 12), d.month % 12 + 1, 1)
+        d = dt.datetime(d.year + (d.month // 12), d.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
     return out
 
 

@@ -1,14 +1,9 @@
 """Linking documents that share any identifier, transitively.
 
-Documents and identifier values form a bipartite graph; groups are its connected
-components. Labels (the smallest seq reachable) are propagated by alternating
-aggregates: identifier <- min label of its documents, document <- min label of
-its identifiers, plus a pointer-jumping step (a document adopts its label's
-label), which shortens long chains. Each aggregate is partial, so an identifier
-shared by a third of all documents is reduced on the map side. Every round is
-checkpointed to the shared checkpoint folder, which keeps plans short and lets a
-lost executor recompute from the last round only. The loop runs until no label
-changes; it has no round limit.
+Every identifier links its documents to the earliest of them; groups are the
+connected components of these links. The earliest document per identifier is a
+partial aggregate, so an identifier shared by a third of all documents is reduced on
+the map side.
 """
 
 from __future__ import annotations
@@ -19,7 +14,7 @@ from pyspark.sql import functions as F
 from civicflow import config
 from civicflow.functions import json as J
 from civicflow.operators import documents as DOC
-from civicflow.session import cut_lineage
+from civicflow.operators.components import connected_components
 
 
 def identifier_edges(intake: DataFrame) -> DataFrame:
@@ -32,21 +27,11 @@ def identifier_edges(intake: DataFrame) -> DataFrame:
 
 
 def connected_labels(edges: DataFrame) -> DataFrame:
-    """(seq, label): the smallest seq in each document's component."""
-    labels = cut_lineage(edges.groupBy("seq").agg(F.col("seq").alias("label")).select("seq", "label"))
-    while True:
-        ident_min = (edges.join(labels, "seq").groupBy("ident").agg(F.min("label").alias("label")))
-        doc_min = (edges.join(ident_min, "ident").groupBy("seq").agg(F.min("label").alias("label")))
-        # pointer jumping: take the label of the label
-        jumped = (doc_min.alias("d").join(doc_min.alias("p"), F.col("d.label") == F.col("p.seq"), "left")
-                  .select(F.col("d.seq").alias("seq"),
-                          F.least(F.col("d.label"), F.coalesce(F.col("p.label"), F.col("d.label"))).alias("label")))
-        new = cut_lineage(jumped)
-        changed = (new.alias("n").join(labels.alias("o"), "seq")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
+    """(seq, label): the smallest seq in each document's component, for documents that
+    share an identifier with another."""
+    first = edges.groupBy("ident").agg(F.min("seq").alias("first"))
+    links = edges.join(first, "ident").where("seq != first").select("seq", "first")
+    return connected_components(links, "seq", "first").toDF("seq", "label")
 
 
 def link_request_identities(intake: DataFrame) -> DataFrame:

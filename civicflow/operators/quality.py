@@ -13,6 +13,7 @@ from civicflow import config
 from civicflow.functions import status as S
 from civicflow.functions import text as TX
 from civicflow.operators.stats import stats_by_month_type
+from civicflow.session import read_if_written
 
 
 class DataCheckError(RuntimeError):
@@ -33,18 +34,16 @@ def require(check: DataFrame, what: str) -> dict:
 
 
 def check_output(spark: SparkSession, path: str) -> DataFrame:
-    """One row for a Parquet folder: files (data files found), rows, ok.
+    """One row for a Parquet folder: files (data files with rows), rows, ok.
 
     A missing folder gives 0, 0, false; a folder written from zero rows is not ok.
     """
-    try:
-        df = spark.read.parquet(path)
-        files = len(df.inputFiles())
-    except Exception:  # a missing or empty folder cannot be read as Parquet
+    df = read_if_written(spark, path)
+    if df is None:
         return spark.createDataFrame([(0, 0, False)], "files bigint, rows bigint, ok boolean")
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    return rows.select(F.lit(files).cast("bigint").alias("files"), "rows",
-                       ((F.lit(files) > 0) & (F.col("rows") > 0)).alias("ok"))
+    per_file = df.groupBy(F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("n"))
+    return (per_file.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
+            .withColumn("ok", F.col("rows") > 0))
 
 
 def completeness(raw: DataFrame) -> DataFrame:

@@ -90,11 +90,14 @@ def dedupe_fact_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_output(spark: SparkSession, tables_dir: str, raw_path: str | None = None) -> DataFrame:
     """Checks a RAW folder before publishing. Without a path, the RAW table is
-    copied to a fresh folder first, as a zone written by an ingestion."""
+    copied to a fresh folder first, as a zone written by an ingestion. Raises when
+    the folder is missing or holds no rows."""
     if raw_path is None:
         raw_path = work_dir(spark, "raw_zone")
         Z.write_raw(_raw(spark, tables_dir), raw_path)
-    return Q.check_output(spark, raw_path)
+    check = Q.check_output(spark, raw_path)
+    Q.require(check, "RAW check")
+    return check
 
 
 def register_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

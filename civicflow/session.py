@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,13 +18,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is used as it is. Only
-    when it is unset (a local session, as in tests) is a fresh local folder
-    created and registered, so that ``DataFrame.checkpoint`` works.
+    On a cluster this setting must name shared storage. Only in a local session, as
+    in tests, may it be unset: then a fresh local folder is created and registered,
+    so that ``DataFrame.checkpoint`` works.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="civicflow-checkpoint-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -40,3 +43,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     plans stay short and survive lost executors."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None when it does not exist yet. Any other
+    failure to read it is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow import config
+from civicflow.session import read_if_written
 
 
 def write_raw(df: DataFrame, path: str) -> None:
@@ -52,9 +53,8 @@ def write_version(df: DataFrame, location: str, partition_by=None) -> str:
 
 def current_version(spark: SparkSession, location: str) -> str | None:
     """Path of the latest recorded version of a table, or None."""
-    try:
-        log = spark.read.parquet(f"{location.rstrip('/')}/_versions")
-    except Exception:  # no version recorded yet
+    log = read_if_written(spark, f"{location.rstrip('/')}/_versions")
+    if log is None:
         return None
     row = log.orderBy(F.desc("written_ms"), F.desc("path")).select("path").first()
     return row["path"] if row else None

@@ -67,3 +67,13 @@ def normalise(value):
 
 def rows_of(records):
     return sorted((tuple(normalise(v) for v in r) for r in records), key=repr)
+
+
+def document_keys(spark, docs: list[dict]) -> list[str]:
+    """Store keys that the library gives to parsed documents, in their order."""
+    import json
+
+    from civicflow.operators import documents as DOC
+    rows = [(i, json.dumps(d, ensure_ascii=False)) for i, d in enumerate(docs)]
+    keyed = DOC.with_document_key(DOC.with_document(spark.createDataFrame(rows, "seq long, body string")))
+    return [r.doc_key for r in keyed.select("seq", "doc_key").orderBy("seq").collect()]

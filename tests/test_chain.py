@@ -17,6 +17,7 @@ from civicflow.plans import chain, processing
 from civicflow.sources import files as FI
 from civicflow.sources import tables as TB
 from tests import model
+from tests.conftest import document_keys
 
 
 def _files(spark, contents):
@@ -50,7 +51,8 @@ def test_load_matches_model_and_reload_is_stable(spark, small):
             continue
         docs += [((file_id, pos), d) for pos, d in enumerate(value) if isinstance(d, dict)]
     store = {k: json.loads(b) for k, b in store_rows}
-    expected, counters = model.upsert(store, docs)
+    keys = document_keys(spark, [d for _, d in docs])
+    expected, counters = model.upsert(store, [(at, key, d) for (at, d), key in zip(docs, keys)])
 
     work = tempfile.mkdtemp(prefix="load-")
     got = {r.doc_id: json.loads(r.body) for r in chain.load_request_files(spark, small, f"{work}/a").collect()}

@@ -4,6 +4,7 @@ document-at-a-time Python model."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
 import duckdb
@@ -15,6 +16,7 @@ from civicflow.operators import harmonize as H
 from civicflow.operators import upsert as U
 from civicflow.sources import tables as TB
 from tests import model
+from tests.conftest import document_keys
 
 
 def _intake(spark, bodies):
@@ -44,15 +46,29 @@ def test_keys_follow_truthiness_and_python_text(spark):
             {"ref": "DM/1", "comment": "déjà 😀"}]
     bodies = [json.dumps(d, ensure_ascii=False) for d in docs]
     got = {r.seq: r.doc_key for r in DOC.assign_document_ids(_intake(spark, bodies)).collect()}
-    assert got == {i: model.doc_key(d) for i, d in enumerate(docs)}
-    assert got[9] == got[10]
+    digest = lambda text: hashlib.md5(text.encode()).hexdigest()
+    assert [got[i] for i in range(len(docs))] == [
+        "R1", "R1", "R1", "7", "None", "A", "None", "R2", digest('{"_id": false, "x": "\\u00e9"}'),
+        digest('{"a": 1, "b": 2}'), digest('{"a": 1, "b": 2}'), "12.5", "True", digest('{"_id": []}'),
+        digest('{"comment": "d\\u00e9j\\u00e0 \\ud83d\\ude00", "ref": "DM/1"}')]
 
 
-def test_keys_match_model_on_intake(spark, small):
-    rows = _table(small, "intake_docs")
-    expected = {r[0]: model.doc_key(model.parse_object(r[4])) for r in rows if model.parse_object(r[4]) is not None}
+def test_every_object_has_one_key(spark, small):
+    docs = {r[0]: model.parse_object(r[4]) for r in _table(small, "intake_docs")}
+    docs = {seq: d for seq, d in docs.items() if d is not None}
     got = {r.seq: r.doc_key for r in DOC.assign_document_ids(TB.intake_docs(spark, small)).collect()}
-    assert got == expected
+    assert set(got) == set(docs)
+    assert all(got[seq] == d["_id"] for seq, d in docs.items() if isinstance(d.get("_id"), str) and d["_id"])
+    by_content = {}
+    for seq, d in docs.items():
+        assert by_content.setdefault(json.dumps(d, sort_keys=True), got[seq]) == got[seq]
+
+
+def test_text_behind_a_document_is_invalid(spark):
+    # made-up bodies with something after the first value
+    bodies = ['{"a":1} {"b":2}', '[1][2]', '{"a":1}]', '1 2', '{"a":1},"v":2', '{"a":[1e2]}']
+    got = {r.seq: r.reason for r in DOC.quarantine_documents(_intake(spark, bodies)).collect()}
+    assert got == dict.fromkeys(range(5), "invalid_json")
 
 
 @pytest.mark.parametrize("doc,column,expected", [
@@ -85,7 +101,8 @@ def test_upsert_matches_sequential_model(spark, small):
     intake_rows = _table(small, "intake_docs")
     store = {r[0]: json.loads(r[1]) for r in store_rows}
     docs = [(r[0], model.parse_object(r[4])) for r in intake_rows if model.parse_object(r[4]) is not None]
-    expected, counters = model.upsert(store, docs)
+    keys = document_keys(spark, [d for _, d in docs])
+    expected, counters = model.upsert(store, [(at, key, d) for (at, d), key in zip(docs, keys)])
 
     s, i = TB.request_store(spark, small), TB.intake_docs(spark, small)
     got = {r.doc_id: json.loads(r.body) for r in U.upsert_documents(s, i).collect()}

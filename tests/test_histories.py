@@ -11,6 +11,7 @@ from civicflow.operators import history as HI
 from civicflow.operators import identity as ID
 from civicflow.sources import tables as TB
 from tests import model
+from tests.conftest import document_keys
 
 OPEN = {"ouverte", "open", "ouvert", "pending", "en_cours"}
 CLOSED = {"fermée", "closed", "resolu", "terminé"}
@@ -35,17 +36,18 @@ def _status(doc):
     return None
 
 
-def _series(tables_dir):
+def _series(spark, tables_dir):
     per_key = {}
-    for seq, received, doc in _docs(tables_dir):
+    docs = _docs(tables_dir)
+    for (seq, received, doc), key in zip(docs, document_keys(spark, [d for _, _, d in docs])):
         st = _status(doc)
         if st is not None:
-            per_key.setdefault(model.doc_key(doc), []).append((received, seq, st))
+            per_key.setdefault(key, []).append((received, seq, st))
     return {k: sorted(v) for k, v in per_key.items()}
 
 
 def test_status_history_and_resolution_times(spark, small):
-    series = _series(small)
+    series = _series(spark, small)
     expected_steps, expected_times = set(), {}
     for key, items in series.items():
         step, last = 0, object()
@@ -83,7 +85,7 @@ def test_exact_median_by_type(spark, medium):
 
 
 def test_backlog_counts_latest_state_before_each_month(spark, small):
-    series = _series(small)
+    series = _series(spark, small)
     keyed = HI.keyed_documents(TB.intake_docs(spark, small))
     got = {r.month_start: (r.open_requests, r.closed_requests, r.other_requests)
            for r in HI.open_backlog_month_end(keyed).collect()}
@@ -138,3 +140,11 @@ def test_chain_of_identifiers_links_transitively(spark):
     intake = spark.createDataFrame(rows, TB.INTAKE_DOCS_SCHEMA)
     got = {r.seq: (r.group_id, r.group_size) for r in ID.link_request_identities(intake).collect()}
     assert got == {0: (0, 4), 1: (0, 4), 2: (0, 4), 3: (0, 4), 4: (4, 1)}
+
+
+def test_a_long_chain_of_shared_identifiers_is_one_request(spark):
+    # documents i and i + 1 share an identifier; the smallest seq values are at both ends
+    seqs = [0, *range(2, 300), 1]
+    edges = [(seq, f"r{k}") for i, seq in enumerate(seqs) for k in (i, i + 1)]
+    labels = ID.connected_labels(spark.createDataFrame(edges, "seq long, ident string")).collect()
+    assert {r.seq: r.label for r in labels} == dict.fromkeys(seqs, 0)
