@@ -114,7 +114,10 @@ class Items:
         half = self.half[item]
         for shift in (0, 1):
             band = (diagonal + shift * half) // (2 * half)
-            keys, number = np.unique(item << 32 | band, return_counts=True)
+            # a hashed count is never below the true one: only bands that may have enough are sorted
+            slot = (item * 40_503 + band) & 0xFFFFF
+            maybe = np.bincount(slot, minlength=1 << 20)[slot] >= self.needed[item]
+            keys, number = np.unique(item[maybe] << 32 | band[maybe], return_counts=True)
             items = keys >> 32
             for k in np.flatnonzero(number >= self.needed[items]):
                 i, low = int(items[k]), int(keys[k] & 0xFFFFFFFF)
@@ -132,12 +135,15 @@ def _matches(rows: list[tuple[int, str]]):
             item = items.texts[i]
             low, high = np.searchsorted(borders, [max(begin, 0), max(0, min(end, len(normal)) - 1)], side="right") - 1
             for row in range(int(low), int(high) + 1):
-                a, b = max(begin, int(borders[row])), min(end, int(borders[row + 1]))
-                region = normal[a:b]
-                at = region.tobytes().find(item.tobytes())
+                if (row, i) in best and not best[row, i][0]:
+                    continue
+                a, b = int(borders[row]), int(borders[row + 1])
+                at = normal[a:b].tobytes().find(item.tobytes())
                 if at >= 0:
                     edits, start, stop = 0, at, at + len(item)
                 else:
+                    a, b = max(begin, a), min(end, b)
+                    region = normal[a:b]
                     # room for deletions at a text's borders
                     room = int(items.edits[i])
                     left = min(a - begin, room)
