@@ -26,6 +26,8 @@ Q = 8
 EDITS = 0.1
 #: Item text that a task holds at once, in characters.
 SHARD = 8_000_000
+#: Items and regions aligned at once.
+PAIRS = 256
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -52,21 +54,33 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return x
 
 
-def align(item: np.ndarray, region: np.ndarray, anchored: bool = False) -> tuple[int, int]:
-    """Fewest edits that turn the item into a part of the region, and the part's end.
-    Only diagonals from 0 to the difference of lengths are followed. ``anchored``
-    parts begin where the region does."""
-    width = len(region) - len(item) + 1
-    each = np.arange(width)
-    cost = each.copy() if anchored else np.zeros(width, np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(region, width)
-    for i in range(len(item)):
-        cost = cost + (views[i] != item[i])
-        if width > 1:
-            cost = np.minimum.accumulate(np.minimum(cost, before) - each) + each if i else np.minimum.accumulate(cost - each) + each
-        before = np.append(cost[1:] + 1, len(item) * 2)
-    best = int(np.argmin(cost))
-    return int(cost[best]), len(item) + best
+def align(items: list[np.ndarray], regions: list[np.ndarray], anchored: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """For each item, the fewest edits that turn it into a part of its region, and the
+    part's end. Only diagonals from 0 to the difference of lengths are followed.
+    ``anchored`` parts begin where the region does. All pairs advance together, one
+    byte of the items at a time."""
+    sizes = np.array([len(x) for x in items])
+    widths = np.array([len(x) for x in regions]) - sizes + 1
+    longest, widest = int(sizes.max()), int(widths.max())
+    item, text = np.zeros((longest, len(items)), np.uint8), np.zeros((longest + widest, len(items)), np.uint8)
+    for k, (x, y) in enumerate(zip(items, regions)):
+        item[:len(x), k], text[:len(y), k] = x, y
+    each = np.arange(widest, dtype=np.int32)[:, None]
+    # a pair's last diagonal takes nothing from those of wider pairs
+    border = np.where(each >= widths - 1, 1 << 28, 1).astype(np.int32)[:-1]
+    cost = np.repeat(each if anchored else 0 * each, len(items), axis=1)
+    last = cost.copy()
+    ends = {int(n): np.flatnonzero(sizes == n) for n in np.unique(sizes)}
+    for i in range(longest):
+        step = cost + (text[i:i + widest] != item[i])
+        if i:
+            np.minimum(step[:-1], cost[1:] + border, out=step[:-1])
+        cost = np.minimum.accumulate(step - each, axis=0) + each
+        if i + 1 in ends:
+            last[:, ends[i + 1]] = cost[:, ends[i + 1]]
+    last[each >= widths] = 1 << 28
+    best = last.argmin(axis=0)
+    return last[best, np.arange(len(items))], sizes + best
 
 
 class Items:
@@ -117,7 +131,9 @@ class Items:
             # a hashed count is never below the true one: only bands that may have enough are sorted
             slot = (item * 40_503 + band) & 0xFFFFF
             maybe = np.bincount(slot, minlength=1 << 20)[slot] >= self.needed[item]
-            keys, number = np.unique(item[maybe] << 32 | band[maybe], return_counts=True)
+            keys, which = np.unique(item[maybe] << 32 | band[maybe], return_inverse=True)
+            # repeats in the text count once: the lemma is about places of the item
+            number = np.bincount(np.unique(which << 24 | self.place[posting[maybe]]) >> 24, minlength=len(keys))
             items = keys >> 32
             for k in np.flatnonzero(number >= self.needed[items]):
                 i, low = int(items[k]), int(keys[k] & 0xFFFFFFFF)
@@ -131,32 +147,37 @@ def _matches(rows: list[tuple[int, str]]):
         normal, source = _normal(data[base:int(offsets[-1])])
         borders = np.searchsorted(source, offsets - base)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        unsure = []
         for i, begin, end in items.regions(normal):
             item = items.texts[i]
             low, high = np.searchsorted(borders, [max(begin, 0), max(0, min(end, len(normal)) - 1)], side="right") - 1
             for row in range(int(low), int(high) + 1):
-                if (row, i) in best and not best[row, i][0]:
+                if (row, i) in best:
                     continue
-                a, b = int(borders[row]), int(borders[row + 1])
-                at = normal[a:b].tobytes().find(item.tobytes())
+                a, b = max(begin, int(borders[row])), min(end, int(borders[row + 1]))
+                region = normal[a:b]
+                at = region.tobytes().find(item.tobytes())
                 if at >= 0:
-                    edits, start, stop = 0, at, at + len(item)
-                else:
-                    a, b = max(begin, a), min(end, b)
-                    region = normal[a:b]
+                    best[row, i] = 0, int(source[a + at]) + base, int(source[a + at + len(item) - 1]) + base + 1
+                elif len(region):
                     # room for deletions at a text's borders
                     room = int(items.edits[i])
                     left = min(a - begin, room)
                     right = max(0, len(item) + room - left - len(region))
-                    padded = np.concatenate([np.zeros(left, np.uint8), region, np.zeros(right, np.uint8)])
-                    edits, stop = align(item, padded)
-                    if edits > room or not len(region):
-                        continue
-                    back = np.append(padded[:stop][::-1], np.zeros(max(0, len(item) - stop), np.uint8))
-                    start = stop - align(item[::-1], back, anchored=True)[1]
-                    start, stop = max(0, start - left), min(max(stop - left, 1), len(region))
-                if (row, i) not in best or edits < best[row, i][0]:
-                    best[row, i] = edits, int(source[a + start]) + base, int(source[a + stop - 1]) + base + 1
+                    unsure.append((row, i, a, b, left, np.pad(region, (left, right))))
+        unsure = sorted((x for x in unsure if (x[0], x[1]) not in best), key=lambda x: (items.sizes[x[1]], len(x[5])))
+        for k in range(0, len(unsure), PAIRS):
+            pairs = unsure[k:k + PAIRS]
+            edits, stops = align([items.texts[x[1]] for x in pairs], [x[5] for x in pairs])
+            near = [(*x, int(e), int(stop)) for x, e, stop in zip(pairs, edits, stops) if e <= items.edits[x[1]]]
+            if not near:
+                continue
+            back = [np.pad(x[5][:x[7]][::-1], (0, max(0, int(items.sizes[x[1]]) - x[7]))) for x in near]
+            _, lengths = align([items.texts[x[1]][::-1] for x in near], back, anchored=True)
+            for (row, i, a, b, left, _, e, stop), length in zip(near, lengths):
+                if (row, i) not in best or e < best[row, i][0]:
+                    start, stop = max(0, stop - int(length) - left), min(max(stop - left, 1), b - a)
+                    best[row, i] = e, int(source[a + start]) + base, int(source[a + stop - 1]) + base + 1
         return best
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
