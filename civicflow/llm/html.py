@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from civicflow.llm import words as W
 from civicflow.llm.urls import url_host
+from civicflow.session import work_dir
 
 SAMPLE = 8
 #: Longest group of tokens that is recognised as repeated, and tokens aligned per page.
@@ -221,9 +222,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     order = F.xxhash64("page_id")
     chosen = (rows.where("html is not null").groupBy(F.col("host").alias("sample_host"), F.pmod(order, F.lit(SAMPLE)).alias("slot"))
               .agg(F.min_by("page_id", order).alias("page_id")))
-    wrappers = (pages.select("page_id", "html").join(chosen, "page_id")
-                .groupBy("sample_host").agg(F.sort_array(F.collect_list("html")).alias("samples"))
-                .mapInArrow(_paths, "sample_host string, article string"))
+    wrappers = saved(pages.select("page_id", "html").join(saved(chosen.select("sample_host", "page_id"), "samples"), "page_id")
+                     .groupBy("sample_host").agg(F.sort_array(F.collect_list("html")).alias("samples"))
+                     .mapInArrow(_paths, "sample_host string, article string"), "articles")
     return (rows.join(wrappers, rows.host == wrappers.sample_host, "left").select("page_id", "url", "html", "article")
             .mapInArrow(_texts, "page_id long, url string, text string"))
 
