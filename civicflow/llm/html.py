@@ -215,9 +215,18 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_articles(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page, empty if there is none.
     Null html counts as empty, pages without a host share one wrapper; other columns
-    are not read. page_id must be unique and not null.
+    are not read. page_id must be unique and not null. The choice of samples and the
+    wrappers go through the checkpoint folder: read back, their sizes are known, and
+    Spark moves the pages themselves only if these tables are too large to broadcast.
     """
-    W.small_batches(pages.sparkSession)
+    spark = pages.sparkSession
+    W.small_batches(spark)
+    folder = work_dir(spark, "wrappers")
+
+    def saved(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     rows = pages.select("page_id", "url", "html", url_host("url").alias("host"))
     order = F.xxhash64("page_id")
     chosen = (rows.where("html is not null").groupBy(F.col("host").alias("sample_host"), F.pmod(order, F.lit(SAMPLE)).alias("slot"))
