@@ -11,10 +11,11 @@ Two documents are linked when their sets have a Jaccard similarity of at least
   value below the current visit's, later visits cannot change it and stop.
 * Banding: documents that agree on all slots of a band share a bucket. Equal word
   sequences are folded into their smallest id first.
-* Verification: a bucket's members are compared with three of them, its hubs, so
-  the pairs grow with its size and not with its square. Members of a bucket that
-  are still in different groups afterwards are compared through their signatures,
-  and plausible pairs are verified too.
+* Verification: a document is first compared with the smallest id that it shares a
+  bucket with, one pair per document. Members that their bucket still holds in
+  different groups are compared with three of them, its hubs, so the pairs grow with
+  its size and not with its square. Those still apart afterwards are compared through
+  their signatures, and plausible pairs are verified too.
 * The groups are the connected components of the confirmed links.
 """
 
@@ -176,8 +177,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
                    .where("doc_id != first_id").select("doc_id", "first_id"), "copies")
 
     members = some.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("bands").alias("band"))
-    order = lambda k: F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k)))
-    buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.array(F.min("doc_id"), order(1), order(2)).alias("hubs"))
+    buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"))
     members = saved(members.join(buckets.where("n > 1"), "band"), "buckets")
     involved = saved(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
 
@@ -186,20 +186,33 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
         return saved(pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
                      .mapInArrow(_confirmed(similarity), "a long, b long"), name)
 
-    pairs = (members.select("doc_id", F.explode("hubs").alias("hub")).where("doc_id != hub")
-             .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
-    links = verified(pairs, "links")
+    def apart(groups: DataFrame) -> DataFrame:
+        """Members of the buckets that hold several groups, with their group and hubs."""
+        labelled = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                    .withColumn("component", F.coalesce("component", "doc_id")))
+        own = F.struct("doc_id", "component")
+        order = lambda k: F.min_by(own, F.xxhash64("doc_id", F.lit(k)))
+        hubs = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.array(F.min(own), order(1), order(2)).alias("hubs"))
+                .where("low != high").select("band", "hubs"))
+        return labelled.join(hubs, "band")
+
+    nearest = saved(members.groupBy("doc_id").agg(F.min("least").alias("a")).where("doc_id != a")
+                    .select("a", F.col("doc_id").alias("b")), "nearest")
+    links = verified(nearest, "nearest-links")
+    groups = saved(connected_components(links), "nearest-groups")
+
+    pairs = saved(apart(groups).select("doc_id", "component", F.explode("hubs").alias("hub")).where("component != hub.component")
+                  .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
+                  .join(nearest, ["a", "b"], "left_anti"), "pairs")
+    links = links.unionByName(verified(pairs, "links"))
     groups = saved(connected_components(links), "groups")
 
-    # buckets of two or three members have been compared in full, unless hubs coincide
-    labelled = (members.where("n > 2").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    mixed = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("band"))
-    rest = (labelled.join(mixed, "band").join(sketch.select("doc_id", "brief"), "doc_id")
+    # buckets of two members have been compared in full
+    rest = (apart(groups).where("n > 2").select("band", "doc_id", "component").join(sketch.select("doc_id", "brief"), "doc_id")
             .repartition("band").sortWithinPartitions("band")
             .mapInArrow(_plausible(similarity), "a long, b long").distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
+            .join(nearest.unionByName(pairs), ["a", "b"], "left_anti"))
     more = verified(rest, "more-links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
