@@ -1,14 +1,14 @@
 """Toxicity by nearest labelled examples.
 
-Documents are TF-IDF vectors over the terms that tell toxic from clean examples;
-a term used ``OFTEN`` times or more counts as a second term too. A document's score is a vote of its nearest examples by exact cosine, closer ones
+Documents are TF-IDF vectors over all terms that tell toxic from clean examples; a
+term weighs more the better it tells them apart, so the many rare ones that do so by
+chance hardly blur the others. A term used ``OFTEN`` times or more counts as a second
+term too. A document's score is a vote of its nearest examples by exact cosine, closer ones
 counting more, on top of the toxic share among examples without any such term, so
 scores read as probabilities. The neighbours are returned as evidence.
 
-Examples are held in a block-max inverted index: postings by term, cut into blocks
-of examples, and each term's largest weight per block. The largest weights bound
-every cosine in a block; blocks are searched from the highest bound down until none
-can hold a nearer example, so the result is that of comparing with all examples.
+Every text is compared with all examples: over the ``COMMON`` most frequent terms, which
+make up most of the work, by a matrix product, over the others by postings.
 
 Only the examples are sampled (``EXAMPLES`` at most, about); document frequencies
 cover all documents and every text is scored in full.
@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 from civicflow.llm import words as W
 
 EXAMPLES = 30_000
-#: Terms kept, and the least chi-squared statistic that one needs.
-TERMS, CHI2 = 500, 15.0
+#: The least chi-squared statistic of a telling term.
+CHI2 = 15.0
 #: Bytes of a word that stand for its inflected and compound forms.
 STEM = 6
 OFTEN = 3
 NEIGHBOURS = 15
-BLOCK = 64
+#: Terms whose weights are held as a matrix, and texts multiplied with it at once.
+COMMON, BLOCK = 256, 64
 #: Weight of the prior in the vote, in neighbours of cosine 1.
 PRIOR = 0.5
 
@@ -100,52 +101,49 @@ class Vectors:
         return keys[order] // numbers, keys[order] % numbers, count[order]
 
 
+def _ranges(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges [begin, end), and the range that each is from."""
+    size = ends - begins
+    return np.repeat(begins - np.cumsum(size) + size, size) + np.arange(size.sum()), np.repeat(np.arange(len(size)), size)
+
+
 class Examples:
-    """Labelled vectors in a block-max inverted index."""
+    """Labelled vectors by term, examples in the order of their rows."""
 
     def __init__(self, ids: np.ndarray, toxic: np.ndarray, row: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int):
-        # rows with the same heaviest term share blocks, which keeps the bounds tight
-        heaviest = np.full(len(ids), terms)
-        order = np.lexsort((weight, row))
-        heaviest[row[order]] = term[order]
-        place = np.lexsort((ids, heaviest))
-        place = place[heaviest[place] < terms]
-        rank = np.full(len(ids), -1)
-        rank[place] = np.arange(len(place))
-        empty = heaviest == terms
-        self.ids, self.toxic = ids[place], toxic[place].astype(float)
-        self.prior = (toxic[empty].sum() + 1) / (empty.sum() + 10)
-        order = np.lexsort((rank[row], term))
-        self.example, self.weight = rank[row][order], weight[order]
-        self.blocks = -(-max(1, len(place)) // BLOCK)
-        slot = term[order] * self.blocks + self.example // BLOCK
-        self.first = np.searchsorted(slot, np.arange(terms * self.blocks + 1))
-        self.most = np.zeros(terms * self.blocks)
-        np.maximum.at(self.most, slot, self.weight)
-        self.most = self.most.reshape(terms, self.blocks)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The most similar examples by cosine, best first; ties by id order."""
-        bound = weights @ self.most[terms]
-        order = np.argsort(-bound, kind="stable")
-        best, cosine = np.empty(0, np.int64), np.empty(0)
-        done, step = 0, 4
-        while done < self.blocks:
-            blocks = order[done:done + step]
-            blocks = blocks[bound[blocks] > (cosine[-1] if len(cosine) == NEIGHBOURS else 0)]
-            if not len(blocks):
-                break
-            slots = (terms[:, None] * self.blocks + blocks).ravel()
-            first, size = self.first[slots], self.first[slots + 1] - self.first[slots]
-            posting = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-            total = np.bincount(self.example[posting], minlength=len(self.ids),
-                                weights=np.repeat(np.repeat(weights, len(blocks)), size) * self.weight[posting])
-            some = np.flatnonzero(total)
-            best, cosine = np.append(best, some), np.append(cosine, total[some])
-            nearest = np.lexsort((best, -cosine))[:NEIGHBOURS]
-            best, cosine = best[nearest], cosine[nearest]
-            done, step = done + step, 4 * step
-        return best, cosine
+        held = np.bincount(row, minlength=len(ids)) > 0
+        self.ids, self.toxic = ids[held], toxic[held].astype(float)
+        self.prior = (toxic[~held].sum() + 1) / ((~held).sum() + 10)
+        example = (np.cumsum(held) - 1)[row]
+        common = np.argsort(-np.bincount(term, minlength=terms), kind="stable")[:COMMON]
+        self.column = np.full(terms, -1)
+        self.column[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(self.ids)))
+        column = self.column[term]
+        self.common[column[column >= 0], example[column >= 0]] = weight[column >= 0]
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.argsort(term[rare], kind="stable")]
+        self.example, self.weight = example[rare], weight[rare]
+        self.first = np.searchsorted(term[rare], np.arange(terms + 1))
+
+    def nearest(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per row, the most similar examples by cosine, best first; ties by id order."""
+        first = np.searchsorted(row, np.arange(rows + 1))
+        for low in range(0, rows, BLOCK):
+            high = min(low + BLOCK, rows)
+            own = slice(first[low], first[high])
+            column = self.column[term[own]]
+            texts = np.zeros((high - low, len(self.common)))
+            texts[row[own][column >= 0] - low, column[column >= 0]] = weight[own][column >= 0]
+            for i, cosine in enumerate(texts @ self.common, low):
+                terms, weights = term[first[i]:first[i + 1]], weight[first[i]:first[i + 1]]
+                posting, of = _ranges(self.first[terms], self.first[terms + 1])
+                if len(posting):
+                    cosine += np.bincount(self.example[posting], weights=weights[of] * self.weight[posting], minlength=len(cosine))
+                least = np.partition(cosine, -NEIGHBOURS)[-NEIGHBOURS] if len(cosine) > NEIGHBOURS else 0
+                some = np.flatnonzero((cosine >= least) & (cosine > 0))
+                best = some[np.lexsort((some, -cosine[some]))[:NEIGHBOURS]]
+                yield best, cosine[best]
 
     def score(self, best: np.ndarray, cosine: np.ndarray) -> float:
         votes = cosine ** 2 / (1.05 - np.minimum(cosine, 1)) * 0.05
@@ -175,11 +173,8 @@ def _scored(vocabulary: np.ndarray, idf: np.ndarray, examples: Examples):
             for part in W.slices(batch, "text"):
                 row, term, count = vectors(part.column("text"))
                 weight = _unit(row, term, count, idf, part.num_rows)
-                scores, evidence = np.full(part.num_rows, examples.prior), [[]] * part.num_rows
-                first = np.searchsorted(row, np.arange(part.num_rows + 1))
-                for i in np.unique(row):
-                    own = slice(first[i], first[i + 1])
-                    best, cosine = examples.nearest(term[own], weight[own])
+                scores, evidence = np.empty(part.num_rows), [[]] * part.num_rows
+                for i, (best, cosine) in enumerate(examples.nearest(row, term, weight, part.num_rows)):
                     scores[i] = examples.score(best, cosine)
                     evidence[i] = examples.ids[best].tolist()
                 yield pa.RecordBatch.from_arrays(
@@ -214,12 +209,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     terms = (examples.select("text", "toxic").mapInArrow(_example_terms, "term long, " + ", ".join(f"{x} long" for x in counts))
              .groupBy("term").agg(*[F.sum(x).alias(x) for x in counts])
              .select("term", F.greatest(chi2("toxic", "n"), chi2("toxic_often", "n_often")).alias("chi2"))
-             .where(F.col("chi2") >= CHI2).orderBy(F.desc("chi2"), "term").limit(TERMS))
-    vocabulary = np.sort(np.array([x.term for x in terms.collect()], np.int64).view(np.uint64))
+             .where(F.col("chi2") >= CHI2).toArrow())
+    vocabulary = terms["term"].to_numpy().view(np.uint64)
+    order = np.argsort(vocabulary)
+    vocabulary, telling = vocabulary[order], np.sqrt(terms["chi2"].to_numpy()[order])
 
     counts = dict(texts.select("text").mapInArrow(_frequencies(vocabulary), "term long, n long")
                   .groupBy("term").agg(F.sum("n")).collect())
     idf = np.log((1 + counts.get(-1, 0)) / (1 + np.array([counts.get(i, 0) for i in range(2 * len(vocabulary))]))) + 1e-3
+    idf *= np.repeat(telling, 2)
 
     vectors = examples.mapInArrow(_example_vectors(vocabulary), "doc_id long, toxic int, terms array<int>, counts array<int>")
     rows = sorted(vectors.collect())

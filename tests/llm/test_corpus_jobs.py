@@ -203,6 +203,15 @@ def test_held_out_accuracy_of_toxicity_and_quality(spark):
     assert sum(r.kept == bool(labels[r.doc_id].quality) for r in judged) > 0.97 * len(judged)
 
 
+def test_every_telling_term_counts(spark):
+    # made-up words: each of 600 stands in two of the toxic examples, and alone in a new text
+    word = F.concat(F.lit("w"), (F.col("id") % 600).cast("string"))
+    docs = spark.range(15_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 1800, word).otherwise("fine").alias("text"))
+    labels = docs.where("doc_id >= 600").select("doc_id", F.expr("int(doc_id < 1800)").alias("toxic"))
+    scores = toxicity.toxicity_scores(docs, labels)
+    assert scores.where("doc_id < 600 and score > 0.5 and size(evidence) = 2").count() == 600
+
+
 def test_scores_of_odd_tables(spark, docs):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     empty = docs.limit(0)
