@@ -15,7 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -29,8 +29,8 @@ from civicflow.llm.urls import url_host
 from civicflow.session import work_dir
 
 SAMPLE = 8
-#: Longest group of tokens that is recognised as repeated, and tokens aligned per page.
-GROUP, TOKENS = 24, 2000
+#: Longest group of tokens that is recognised as repeated.
+GROUP = 24
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(script|style|template|noscript|textarea|title|svg|iframe|object|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)
@@ -92,8 +92,8 @@ def _merged(a: Token, b: Token, group: str = "") -> Token:
     return Token(a.key, a.text if a.text == b.text else None, max(a.size, b.size), group or a.group or b.group)
 
 
-def fold(page: list[Token]) -> list[Token]:
-    """Turn each run of equal tag groups into one repeated group."""
+def fold(page: Iterable[Token]) -> list[Token]:
+    """Turn each run of equal tag groups into one repeated group while reading."""
     out: list[Token] = []
     for token in page:
         out.append(token)
@@ -122,14 +122,9 @@ def infer(pages: list[str]) -> list[Token]:
     """The wrapper of pages with the same template."""
     wrapper: list[Token] | None = None
     for page in dict.fromkeys(pages):
-        stream = []
-        for kind, value in tokens(page):
-            if kind == "#" and not value.strip():
-                continue
-            stream.append(Token("#", value.strip(), len(value)) if kind == "#" else Token(kind + value))
-            if len(stream) == TOKENS:
-                break
-        wrapper = fold(stream) if wrapper is None else align(wrapper, fold(stream))
+        stream = fold(Token("#", value.strip(), len(value)) if kind == "#" else Token(kind + value)
+                      for kind, value in tokens(page) if kind != "#" or value.strip())
+        wrapper = stream if wrapper is None else align(wrapper, stream)
     return wrapper or []
 
 
