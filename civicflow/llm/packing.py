@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm import words as W
-from civicflow.llm.tokens import ColumnTokenizer
+from civicflow.llm.tokens import ColumnTokenizer, column_tokenizer
 from civicflow.session import work_dir
 
 CAPACITY = 2048
@@ -37,7 +37,7 @@ PER_TASK = 200_000
 def _cut(path: str, capacity: int, with_ids: bool):
     """Pieces of every document, with the checksum of their ids."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = ColumnTokenizer(path)
+        encode = column_tokenizer(ColumnTokenizer, path)
         for batch in batches:
             for part in W.slices(batch, "text"):
                 ids, counts = encode(part.column("text"))

@@ -3,13 +3,13 @@
 Byte-level BPE never joins a word with the white space behind it, so a text is the
 sequence of its chunks: white space and the word that follows. Most chunks have
 been seen before; only new ones are encoded, the others are looked up by their hash.
-The vocabulary of the tokenizers JSON file is applied by tiktoken, which gives the
-same ids several times faster.
+tiktoken applies the vocabulary several times faster than the tokenizers library; texts
+with rare characters, which the two may split differently, are encoded by ``bpe``.
 """
 
 from __future__ import annotations
 
-import json
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,65 +17,61 @@ import pyarrow.compute as pc
 import tiktoken
 
 from civicflow.llm import words as W
+from civicflow.llm.bpe import COMMON, WORDS, Vocabulary, vocabulary
 
 #: Chunks remembered per Python worker.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 #: White space outside ASCII, which can run on across a chunk's border.
-_WIDE_SPACE = "[\u0085   -     　]"
+_WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
-#: How byte-level BPE splits a text before it merges bytes.
-_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-def _bytes_of_characters() -> dict[str, int]:
-    """Byte-level vocabularies write printable bytes as themselves and the others, in
-    order, as the characters from 256 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
-
-
-def read_byte_level_bpe(path: str) -> tiktoken.Encoding:
-    """The encoding of a tokenizers JSON file of the byte-level BPE kind."""
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
-    before = spec["pre_tokenizer"] or {}
-    if (spec["model"]["type"], before.get("type"), before.get("add_prefix_space")) != ("BPE", "ByteLevel", False):
-        raise ValueError(f"{path} is not a byte-level BPE tokenizer without a prefix space")
-    special = {x["content"] for x in spec["added_tokens"]}
-    byte = _bytes_of_characters()
-    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+def same_vocabulary(known: Vocabulary) -> tiktoken.Encoding:
+    """tiktoken's encoding of the same tokens, without the added ones."""
+    text, added = known.bytes.tobytes(), set(known.added.values())
+    ranks = {text[a:a + n]: i for i, (a, n) in enumerate(zip(known.begins.tolist(), known.lengths.tolist())) if i not in added}
+    return tiktoken.Encoding("byte-level", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 class ColumnTokenizer:
+    #: New chunks encoded at once.
+    AT_ONCE = 4096
+
     def __init__(self, path: str):
-        self.encoding = read_byte_level_bpe(path)
-        self.lengths = np.zeros(self.encoding.max_token_value + 1, np.int64)
-        for token in self.encoding.token_byte_values():
-            self.lengths[self.encoding.encode_single_token(token)] = len(token)
+        self.vocabulary = vocabulary(path)
+        self.prepare()
+        #: What can run on across a chunk's border.
+        self.across = "|".join(filter(None, [_WIDE_SPACE, self.vocabulary.added_pattern]))
         self.hasher = W.Hasher(3)
         self.places: dict[int, int] = {}
         # ids of the remembered chunks one after another, and where each begins
         self.ids, self.used = np.empty(1 << 16, np.int32), 0
         self.begins, self.sizes = np.empty(1 << 16, np.int64), np.empty(1 << 16, np.int32)
 
-    def _encode(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the chunks one after another, and the number of ids of each."""
-        # between chunks that begin with white space and end without, the text splits anyway
+    def prepare(self) -> None:
+        self.encoding = same_vocabulary(self.vocabulary)
+
+    def encode(self, chunks: list[bytes], apart: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the chunks one after another, and the number of ids of each. Without
+        ``apart`` the joined chunks must split at their borders."""
         text = b"".join(chunks).decode()
+        if not COMMON.fullmatch(text):
+            return self.vocabulary.encode(chunks, apart)
+        if apart and len(chunks) > 1:
+            parts = [self.encode([x])[0] for x in chunks]
+            return np.concatenate(parts), np.array([len(x) for x in parts])
         ids = self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
-        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(x) for x in chunks])) + 1
+        ends = np.searchsorted(np.cumsum(self.vocabulary.lengths[ids]), np.cumsum([len(x) for x in chunks])) + 1
         return ids, np.diff(ends, prepend=0)
 
     def _learn(self, hashes: list[int], chunks: list[bytes]) -> None:
         joined, alone = [], []
         for i, x in enumerate(chunks):
             (joined if x[:1].isspace() and not x.decode()[-1].isspace() else alone).append(i)
-        for group in [joined[k:k + 4096] for k in range(0, len(joined), 4096)] + [[i] for i in alone]:
-            new, sizes = self._encode([chunks[i] for i in group])
+        # between chunks that begin with white space and end without, a text splits anyway
+        for group, apart in [(x[k:k + self.AT_ONCE], x is alone)
+                             for x in (joined, alone) for k in range(0, len(x), self.AT_ONCE)]:
+            new, sizes = self.encode([chunks[i] for i in group], apart)
             n, first = len(group), len(self.places)
             while self.used + len(new) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
@@ -114,11 +110,22 @@ class ColumnTokenizer:
         total = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.begins[place] - total + sizes, sizes) + np.arange(total[-1] if len(total) else 0)]
         counts = np.bincount(row, weights=sizes, minlength=len(column)).astype(np.int64)
-        wide = pc.match_substring_regex(column.fill_null(""), _WIDE_SPACE).to_numpy(zero_copy_only=False)
-        if wide.any():
+        whole = pc.match_substring_regex(column.fill_null(""), self.across).to_numpy(zero_copy_only=False)
+        if whole.any():
             parts = np.split(ids, np.cumsum(counts)[:-1])
-            for i in np.flatnonzero(wide):
-                parts[i] = self._encode([column[i].as_py().encode()])[0]
+            for i in np.flatnonzero(whole):
+                parts[i] = self._encode_whole(column[i].as_py())
             counts = np.array([len(x) for x in parts], np.int64)
             ids = np.concatenate(parts)
         return ids, counts
+
+    def _encode_whole(self, text: str) -> np.ndarray:
+        added = self.vocabulary.added
+        return np.concatenate([np.array([added[part]], np.int32) if part in added else self.encode([part.encode()])[0]
+                               for part in self.vocabulary.parts(text)])
+
+
+@lru_cache(maxsize=2)
+def column_tokenizer(kind: type[ColumnTokenizer], path: str) -> ColumnTokenizer:
+    """The tokenizer of a file, with what it remembers, kept as long as the Python worker."""
+    return kind(path)
