@@ -14,8 +14,9 @@ Two documents are linked when their sets have a Jaccard similarity of at least
 * Verification: a document is first compared with the smallest id that it shares a
   bucket with, one pair per document. Members that their bucket still holds in
   different groups are compared with three of them, its hubs, so the pairs grow with
-  its size and not with its square. Those still apart afterwards are compared through
-  their signatures, and plausible pairs are verified too.
+  its size and not with its square. Those still apart afterwards meet in blocks: first
+  their signatures, then the full sets of those that may be similar to another group.
+  A block returns only links that join groups, never the pairs that it compared.
 * The groups are the connected components of the confirmed links.
 """
 
@@ -37,6 +38,8 @@ SHINGLE = 5
 #: them with a probability of 0.0001.
 BANDS, ROWS = 24, 4
 SLOTS = BANDS * ROWS
+#: Documents and shingles, on average, in a part of a bucket that still holds several groups.
+MEMBERS, VOLUME = 4096, 1 << 21
 
 
 def shingles(column: pa.Array, hasher: W.Hasher) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -133,24 +136,66 @@ def _confirmed(similarity: float):
     return work
 
 
-def _plausible(similarity: float):
-    """Pairs of one bucket that are in different groups and agree on about enough
-    slots (four standard deviations below the similarity sought)."""
+def _suspects(similarity: float):
+    """Members of a block that agree with one of another group on about enough slots
+    (four standard deviations below the similarity sought)."""
     least = similarity - 4 * (similarity * (1 - similarity) / SLOTS) ** 0.5
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.whole_groups(batches, "band"):
-            band, ids, group = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("band", "doc_id", "component"))
+        for batch in W.whole_groups(batches, "block"):
+            block, group, side = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("block", "component", "side"))
             brief = np.frombuffer(b"".join(batch.column("brief").to_pylist()), np.uint8).reshape(-1, SLOTS)
-            stop = np.searchsorted(band, band, side="right")
-            for i in range(len(ids)):
-                for low in range(i + 1, stop[i], 4096):
-                    j = np.arange(low, min(stop[i], low + 4096))
-                    j = j[group[j] != group[i]]
-                    j = j[(brief[j] == brief[i]).mean(axis=1) >= least]
-                    if len(j):
+            stop = np.searchsorted(block, block, side="right")
+            found = np.zeros(len(block), bool)
+            for i in range(len(block)):
+                j = np.arange(i + 1, stop[i])
+                j = j[(group[j] != group[i]) & ((side[j] != side[i]) | (side[i] == 0)) & ~(found[j] & found[i])]
+                j = j[(brief[j] == brief[i]).mean(axis=1) >= least]
+                found[j] = True
+                found[i] |= len(j) > 0
+            yield batch.select(["block", "side", "doc_id", "component"]).filter(pa.array(found))
+    return work
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct shingles of every text, as hashes."""
+    hasher = W.Hasher(1, lower=True)
+    for batch in batches:
+        for part in W.slices(batch, "text"):
+            hashes, row, _, _ = shingles(part.column("text"), hasher)
+            parts = [np.unique(x).tobytes() for x in np.split(hashes, np.searchsorted(row, np.arange(1, part.num_rows)))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(parts, pa.binary())], ["doc_id", "held"])
+
+
+def _joining(similarity: float):
+    """Links between groups that meet in a block, one for a document and another group."""
+    share = round(100 * similarity)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in W.whole_groups(batches, "block"):
+            block, group, side, ids = (batch.column(x).to_numpy(zero_copy_only=False)
+                                       for x in ("block", "component", "side", "doc_id"))
+            borders = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]]))
+            for low, high in zip(borders.tolist(), borders[1:].tolist()):
+                held = [np.frombuffer(x, np.uint64) for x in batch.column("held")[low:high].to_pylist()]
+                sizes = np.array([len(x) for x in held])
+                _, code = np.unique(np.concatenate(held), return_inverse=True)
+                starts = np.cumsum(sizes) - sizes
+                names, mine, place = ids[low:high], group[low:high], side[low:high]
+                known, count = np.unique(mine, return_counts=True)
+                have = np.zeros(len(code), bool)
+                # every link between groups has an end outside the largest one
+                for i in np.flatnonzero(mine != known[count.argmax()]).tolist():
+                    own = code[starts[i]:starts[i] + sizes[i]]
+                    have[own] = True
+                    common = np.add.reduceat(have[code], starts, dtype=np.int64)
+                    have[own] = False
+                    links = np.flatnonzero((100 * common >= share * (sizes + sizes[i] - common)) & (mine != mine[i])
+                                           & ((place != place[i]) | (place[i] == 0)))
+                    links = links[np.unique(mine[links], return_index=True)[1]]
+                    if len(links):
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.minimum(ids[j], ids[i])), pa.array(np.maximum(ids[j], ids[i]))], ["a", "b"])
+                            [pa.array(np.minimum(names[links], names[i])), pa.array(np.maximum(names[links], names[i]))], ["a", "b"])
     return work
 
 
@@ -176,8 +221,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     copies = saved(some.select("doc_id", "one", "two").join(same, ["one", "two"])
                    .where("doc_id != first_id").select("doc_id", "first_id"), "copies")
 
-    members = some.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"))
+    members = some.join(copies, "doc_id", "left_anti").select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"),
+                                          F.sum("n_shingles").alias("volume"))
     members = saved(members.join(buckets.where("n > 1"), "band"), "buckets")
     involved = saved(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
 
@@ -208,12 +254,20 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     links = links.unionByName(verified(pairs, "links"))
     groups = saved(connected_components(links), "groups")
 
-    # buckets of two members have been compared in full
-    rest = (apart(groups).where("n > 2").select("band", "doc_id", "component").join(sketch.select("doc_id", "brief"), "doc_id")
-            .repartition("band").sortWithinPartitions("band")
-            .mapInArrow(_plausible(similarity), "a long, b long").distinct()
-            .join(nearest.unionByName(pairs), ["a", "b"], "left_anti"))
-    more = verified(rest, "more-links")
+    # buckets of two members have been compared in full; large ones are cut into parts, of
+    # which any two meet in a block (sides 1 and 2), and each meets itself (side 0)
+    parts = F.ceil(F.greatest(F.col("n") / MEMBERS, F.col("volume") / VOLUME)).cast("int")
+    blocks = (apart(groups).where("n > 2").withColumn("parts", parts)
+              .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select(F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
+                      F.expr("case when part = other then 0 when part < other then 1 else 2 end").alias("side"),
+                      "doc_id", "component"))
+    in_blocks = lambda frame: frame.repartition("block").sortWithinPartitions("block", "doc_id")
+    suspects = saved(in_blocks(blocks.join(sketch.select("doc_id", "brief"), "doc_id")).mapInArrow(
+        _suspects(similarity), "block long, side int, doc_id long, component long"), "suspects")
+    sets = involved.join(suspects.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, held binary")
+    more = saved(in_blocks(suspects.join(sets, "doc_id")).mapInArrow(_joining(similarity), "a long, b long"), "more-links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
