@@ -123,10 +123,43 @@ def json_string(s: Column) -> Column:
     return F.regexp_extract(F.to_json(F.array(s)), "^\\[(.*)\\]$", 1)
 
 
+#: A number that was written with an exponent or is too long for a decimal: only such
+#: ones appear with an exponent or a fraction of .0 in the text of a variant.
+_FLOATS = "(^|[:,\\[])-?[0-9]+\\.([0-9]+E|0([,}\\]]|$))"
+
+
 def canonical(v: Column) -> Column:
-    """Canonical JSON text of a variant: fields sorted, no blanks, numbers normalised.
+    """Canonical JSON text of a variant: fields sorted, no blanks, numbers by value.
     Two texts are equal as JSON values exactly when their canonical forms are equal."""
-    return F.to_json(v)
+    text = F.to_json(v)
+    return F.when(text.rlike(_FLOATS), _plain_numbers(F.when(text.rlike(_FLOATS), text))).otherwise(text)
+
+
+def _plain_numbers_udf():
+    """Built inside a closure, like ``python_json_md5``."""
+
+    def plain_numbers(texts: pd.Series) -> pd.Series:
+        import re
+        from decimal import Decimal
+        tokens = re.compile(r'"(?:[^"\\]|\\.)*"|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?')
+
+        def plain(match):
+            token = match[0]
+            if token[0] == '"':
+                return token
+            value = Decimal(token)
+            if abs(value.adjusted()) > 37:
+                return token
+            text = format(value, "f")
+            text = text.rstrip("0").rstrip(".") if "." in text else text
+            return "0" if text == "-0" else text
+
+        return texts.map(lambda text: None if text is None else tokens.sub(plain, text))
+
+    return F.pandas_udf(plain_numbers, T.StringType())
+
+
+_plain_numbers = _plain_numbers_udf()
 
 
 def _python_json_md5_udf():

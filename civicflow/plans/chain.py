@@ -26,26 +26,31 @@ from civicflow.session import use_utc, work_dir
 from civicflow.sources import files as FI
 from civicflow.sources import tables as TB
 from civicflow.sources import zones as Z
+from civicflow.sources.store import DocumentStore
 
 
 # -- loading delivered files ---------------------------------------------------
 
-def file_operations(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Splits delivered files into (operations, set-aside elements, rejected files).
+def file_operations(elements: DataFrame, out_dir: str) -> DataFrame:
+    """Operations of the object elements of delivered files, keyed like incoming documents
+    and ordered by (file_id, position); chunks follow files.
 
-    Operations are the object elements of accepted files, keyed like incoming
-    documents and ordered by (file_id, position); chunks follow files.
+    ``elements`` are rows of ``sources.files``. They are written under ``out_dir`` with the
+    operations, the list of rejected files and the elements that are not objects.
     """
-    elements = FI.file_elements(files).withColumn(
-        "is_object", F.schema_of_variant(F.col("element")).startswith("OBJECT"))
-    set_aside = (elements.where(~F.col("is_object"))
-                 .select("file_id", "position", J.canonical(F.col("element")).alias("element")))
-    objects = elements.where(F.col("is_object")).select(
-        "file_id", "position", F.col("element").alias("doc"), J.canonical(F.col("element")).alias("body"))
-    keyed = DOC.with_document_key(objects)
-    ops = keyed.select(F.col("doc_key").alias("key"), F.col("file_id").alias("o1"),
-                       F.col("position").cast("long").alias("o2"), F.col("file_id").alias("chunk"), "doc")
-    return ops, set_aside, FI.rejected_files(files)
+    spark = elements.sparkSession
+
+    def saved(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    accepted, rejected = FI.judged(saved(elements, "elements"))
+    saved(rejected, "rejected_files")
+    is_object = J.is_object_text(F.col("text"))
+    saved(accepted.where(~is_object).select("file_id", "position", F.col("text").alias("element")), "set_aside_elements")
+    keyed = DOC.with_document_key(accepted.where(is_object).withColumnRenamed("element", "doc"), body="text")
+    return saved(keyed.select(F.col("doc_key").alias("key"), F.col("file_id").alias("o1"),
+                              F.col("position").cast("long").alias("o2"), F.col("file_id").alias("chunk"), "doc"), "operations")
 
 
 @dataclass
@@ -59,15 +64,10 @@ def load_files(spark: SparkSession, files: DataFrame, store: DataFrame, out_dir:
     """Validates, keys and merges delivered files into ``store``; writes the new
     snapshot, the rejected-file list, the set-aside elements and the counters
     under ``out_dir``."""
-    ops, set_aside, rejected = file_operations(files)
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_files")
-    set_aside.write.mode("overwrite").parquet(f"{out_dir}/set_aside_elements")
-    ops_path = f"{out_dir}/operations"
-    ops.write.mode("overwrite").parquet(ops_path)
-    ops = spark.read.parquet(ops_path)
+    ops = file_operations(FI.table_elements(files), out_dir)
     # the exploded fields feed both the merge and the counters: explode once
     rows = U.field_rows(store, ops).persist()
-    path = Z.write_snapshot(U.assemble(U.merge_fields(store, ops, rows)), f"{out_dir}/store")
+    path = Z.write_snapshot(U.upsert(store, ops, rows), f"{out_dir}/store")
     new_store = spark.read.parquet(path)
     metrics_path = f"{out_dir}/load_metrics"
     U.upsert_metrics(store, ops, rows).write.mode("overwrite").parquet(metrics_path)
@@ -75,6 +75,32 @@ def load_files(spark: SparkSession, files: DataFrame, store: DataFrame, out_dir:
     return LoadResult(new_store, spark.read.parquet(metrics_path), path)
 
 
+def load_folder(spark: SparkSession, folder: str, store: DocumentStore) -> DataFrame:
+    """Loads the .json files of ``folder`` that no earlier load of ``store`` took, in the order
+    of their names; rejected files count as taken.
+
+    One row: ``files`` taken, ``rejected`` of them, and the counters of ``upsert_metrics``. The
+    version that the store records holds the list of files, the rejected ones with a reason
+    and the elements set aside. A load that fails leaves the store and its list as they were.
+    """
+    version = Z.new_version_path(store.root)
+    taken = store.written_by_loads("taken_files", "path string")
+    new = with_serial_id(FI.list_folder(spark, folder).join(taken, "path", "left_anti"), ["path"], "file_id")
+    new.write.parquet(f"{version}/taken_files")
+    new = spark.read.parquet(f"{version}/taken_files")
+    files = new.count()
+    if not files:
+        total = store.documents().select(F.count("*").alias("total"))
+        return total.selectExpr("0L files", "0L rejected", "0L read", "0L inserted", "0L matched", "0L modified", "total")
+    ops = file_operations(FI.folder_elements(new), version)
+    U.upsert_metrics(store.documents(), ops).write.parquet(f"{version}/load_metrics")
+    store.merge(ops, version)
+    rejected = spark.read.parquet(f"{version}/rejected_files").count()
+    return spark.read.parquet(f"{version}/load_metrics").select(
+        F.lit(files).cast("long").alias("files"), F.lit(rejected).cast("long").alias("rejected"),
+        "read", "inserted", "matched", "modified", "total")
+
+
 def load_request_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loads the delivered files into the stored documents; returns the new store."""
     use_utc(spark)
@@ -224,6 +250,13 @@ def merge_fact_table(spark: SparkSession, tables_dir: str, location: str | None
 
 # -- the whole daily chain -----------------------------------------------------
 
+def require_documents(files: DataFrame, store: DataFrame) -> None:
+    """Raises ``DataCheckError`` when loading ``files`` would leave an empty store. The files
+    are only read when the store is empty now."""
+    if store.isEmpty() and FI.judged(FI.table_elements(files))[0].where(J.is_object_text(F.col("text"))).isEmpty():
+        raise Q.DataCheckError("source check failed: no stored documents and none to load")
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None, at=None) -> DataFrame:
     """Load files, check the source, harmonise to RAW, check RAW, clean,
     aggregate and publish; returns one row per stage with its count."""
@@ -231,8 +264,9 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out_dir = out_dir or work_dir(spark, "daily_refresh")
     if at is None:
         at = spark.range(1).select(F.current_timestamp()).first()[0]
-    loaded = load_files(spark, TB.intake_files(spark, tables_dir), TB.request_store(spark, tables_dir),
-                        f"{out_dir}/load")
+    files, store = TB.intake_files(spark, tables_dir), TB.request_store(spark, tables_dir)
+    require_documents(files, store)
+    loaded = load_files(spark, files, store, f"{out_dir}/load")
     raw = ingest(spark, loaded.store, f"{out_dir}/raw", at)
     Q.require(Q.check_output(spark, f"{out_dir}/raw"), "RAW check")
     paths = publish(C.clean_requests(raw), f"{out_dir}/published")

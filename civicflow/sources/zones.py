@@ -45,19 +45,26 @@ def write_version(df: DataFrame, location: str, partition_by=None) -> str:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    spark = df.sparkSession
+    record_version(df.sparkSession, location, path)
+    return path
+
+
+def record_version(spark: SparkSession, location: str, path: str) -> None:
+    """Makes a complete version folder the current one."""
     (spark.createDataFrame([(path, int(time.time() * 1000))], "path string, written_ms long")
      .coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/_versions"))
-    return path
+
+
+def versions(spark: SparkSession, location: str) -> list[str]:
+    """Paths of all recorded versions, the latest last."""
+    log = read_if_written(spark, f"{location.rstrip('/')}/_versions")
+    return [] if log is None else [r.path for r in log.orderBy("written_ms", "path").collect()]
 
 
 def current_version(spark: SparkSession, location: str) -> str | None:
     """Path of the latest recorded version of a table, or None."""
-    log = read_if_written(spark, f"{location.rstrip('/')}/_versions")
-    if log is None:
-        return None
-    row = log.orderBy(F.desc("written_ms"), F.desc("path")).select("path").first()
-    return row["path"] if row else None
+    known = versions(spark, location)
+    return known[-1] if known else None
 
 
 def read_current(spark: SparkSession, location: str) -> DataFrame:
