@@ -35,7 +35,7 @@ BITS_EACH, MOST_BITS = 8, 28
 
 
 #: Occurrences counted at once in a task.
-AT_ONCE = 1 << 20
+AT_ONCE = 1 << 18
 
 #: Of a batch: language of each row; row, position and words of each occurrence.
 Occurrences = tuple[pa.Array, np.ndarray, np.ndarray, list[np.ndarray]]
