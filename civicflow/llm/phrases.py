@@ -5,7 +5,7 @@ words begins, in the order of the text. Its phrases are counted, and the frequen
 kept as a filter. Relation k + 1 is the merge join of relation k with itself on the same
 piece of text and the next position, after a semi-join with the frequent phrases: a phrase
 can only be frequent if both its parts are. Relation 1 is the text itself; the others are
-written when they are used twice.
+written.
 
 A row of a relation is one document, so a document's occurrences always meet in one task
 and a join needs no shuffle. The positions of two pieces are never next to each other.
@@ -189,11 +189,9 @@ def phrases(docs: DataFrame, longest: int = 3, least: int = 10, most: int = 2000
         often = found.where(F.col("n") >= least).select("lang", F.array(*_names(k)).alias("words"), "n")
         counts.append(often if k == 1 else saved(often, f"counts-{k}"))
         if k < longest:
-            relation = relation.mapInArrow(_extended(read, k, *_filter(counts[-1], k)),
-                                           "lang string, step array<int>" + "".join(f", {w} array<long>" for w in _names(k + 1)))
+            kind = "lang string, step array<int>" + "".join(f", {w} array<long>" for w in _names(k + 1))
+            relation = saved(relation.mapInArrow(_extended(read, k, *_filter(counts[-1], k)), kind), f"words-{k + 1}")
             read = _read_relation(k + 1)
-            if k + 1 < longest:
-                relation = saved(relation, f"words-{k + 1}")
 
     known = counts[0]
     for more in counts[1:]:
