@@ -36,6 +36,10 @@ JOB_CLOSED = ("fermée", "closed", "resolu", "terminé")
 REPORT_OPEN = ("ouverte", "open", "pending")
 REPORT_CLOSED = ("closed", "fermée", "resolu")
 
+# Statuses that mean open or closed once folded, with underscores read as blanks.
+STANDARD_OPEN = ("ouverte", "open", "ouvert", "pending", "en cours")
+STANDARD_CLOSED = ("fermee", "closed", "resolu", "termine")
+
 # The five standard service types.
 SERVICE_TYPES = ("eclairage", "voirie", "assainissement", "dechets", "eau")
 

@@ -48,18 +48,53 @@ def request_status_history(keyed: DataFrame) -> DataFrame:
     return numbered.select("doc_key", F.col("step").cast("int").alias("step"), "status", "seq", "received_at")
 
 
+def open_spans(keyed: DataFrame) -> DataFrame:
+    """Per key that was ever open: opened_at, of its first open document, and closed_at,
+    of the first closed document after that, or null.
+
+    Documents are first reduced per key and day: to the day's first opening, its first
+    closing, and its first closing after that opening. Only a key's days meet in the
+    second step, so a key with a large share of all documents is no burden.
+    """
+    is_open = F.col("status").isin(list(config.JOB_OPEN))
+    docs = (status_documents(keyed).where(is_open | F.col("status").isin(list(config.JOB_CLOSED)))
+            .select("doc_key", "day", is_open.alias("open"), F.struct("received_at", "seq").alias("ord")))
+    closing = F.when(~F.col("open"), F.col("ord"))
+    days = (docs.withColumn("o", F.min(F.when(F.col("open"), F.col("ord"))).over(Window.partitionBy("doc_key", "day")))
+            .groupBy("doc_key", "day").agg(F.min("o").alias("o"), F.min(closing).alias("c"),
+                                           F.min(F.when(F.col("ord") > F.col("o"), closing)).alias("after")))
+    days = days.withColumn("opened", F.min("o").over(Window.partitionBy("doc_key"))).where(F.col("opened").isNotNull())
+    closed = (F.when(F.col("o") == F.col("opened"), F.col("after"))
+              .when(F.col("c") > F.col("opened"), F.col("c")))
+    return (days.groupBy("doc_key").agg(F.min("opened").alias("o"), F.min(closed).alias("c"))
+            .select("doc_key", F.col("o.received_at").alias("opened_at"), F.col("c.received_at").alias("closed_at")))
+
+
 def resolution_times(keyed: DataFrame) -> DataFrame:
     """Per key: first open document, first closed document after it, and the hours
-    between them. Two partial aggregates and one join; no per-key sort."""
-    docs = status_documents(keyed).withColumn("ord", F.struct("received_at", "seq"))
-    opened = (docs.where(F.col("status").isin(list(config.JOB_OPEN)))
-              .groupBy("doc_key").agg(F.min("ord").alias("o")))
-    closed = (docs.where(F.col("status").isin(list(config.JOB_CLOSED))).join(opened, "doc_key")
-              .where(F.col("ord") > F.col("o"))
-              .groupBy("doc_key").agg(F.min("ord").alias("c"), F.first("o").alias("o")))
-    hours = (F.unix_micros(F.col("c.received_at")) - F.unix_micros(F.col("o.received_at"))) / 3.6e9
-    return closed.select("doc_key", F.col("o.received_at").alias("opened_at"),
-                         F.col("c.received_at").alias("closed_at"), hours.alias("hours"))
+    between them."""
+    hours = (F.unix_micros("closed_at") - F.unix_micros("opened_at")) / 3.6e9
+    return open_spans(keyed).where(F.col("closed_at").isNotNull()).select("*", hours.alias("hours"))
+
+
+def closure_curve_by_type(keyed: DataFrame, until) -> DataFrame:
+    """Share of requests still open after each number of days, per type.
+
+    ``until`` is the time up to which requests were observed; those still open then
+    count as at risk until their age at that time (Kaplan-Meier estimate). One row per
+    type and day on which a request closed: at_risk, closed and share_open. Requests
+    are counted per type and age first, so the running totals see a row per day.
+    """
+    age = F.floor((F.unix_micros(F.coalesce("closed_at", until)) - F.unix_micros("opened_at")) / F.lit(_DAY_SECONDS * 10**6))
+    ages = (open_spans(keyed).join(first_type_per_key(keyed), "doc_key")
+            .groupBy("type", age.cast("int").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count("closed_at").alias("closed")))
+    by_day = Window.partitionBy("type").orderBy("day")
+    later = by_day.rowsBetween(0, Window.unboundedFollowing)
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    return (ages.withColumn("at_risk", F.sum("n").over(later)).where("closed > 0")
+            .select("type", "day", "at_risk", "closed",
+                    F.product(1 - F.col("closed") / F.col("at_risk")).over(earlier).alias("share_open")))
 
 
 def first_type_per_key(keyed: DataFrame) -> DataFrame:

@@ -108,6 +108,28 @@ def commune_name_variants(fact: DataFrame) -> DataFrame:
     return folded.join(variants, "folded").select("commune", "folded", "rows", "variants")
 
 
+def reconcile_published(expected: DataFrame, published: DataFrame) -> DataFrame:
+    """Requests that one of two fact tables lacks or shows differently.
+
+    Per id on either side: its rows in each, and state 'missing' (only expected),
+    'unexpected' (only published), 'same' when both hold the same set of distinct rows
+    (time, type, commune, quartier, statut), else 'different'. Nulls equal each other.
+    Equal rows are counted before ids meet, so no join is needed and an id repeated
+    many times is reduced where it is read.
+    """
+    values = ["id", "date_demande", "type_service", "commune", "quartier", "statut"]
+    both = (expected.select(*values, F.lit(1).alias("e"), F.lit(0).alias("p"))
+            .unionByName(published.select(*values, F.lit(0).alias("e"), F.lit(1).alias("p"))))
+    distinct = both.groupBy(*values).agg(F.sum("e").alias("e"), F.sum("p").alias("p"))
+    return (distinct.groupBy("id")
+            .agg(F.sum("e").alias("expected_rows"), F.sum("p").alias("published_rows"),
+                 F.every((F.col("e") > 0) & (F.col("p") > 0)).alias("same"))
+            .select("id", "expected_rows", "published_rows",
+                    F.when(F.col("published_rows") == 0, F.lit("missing"))
+                    .when(F.col("expected_rows") == 0, F.lit("unexpected"))
+                    .when(F.col("same"), F.lit("same")).otherwise(F.lit("different")).alias("state")))
+
+
 def dedupe_fact_by_id(fact: DataFrame) -> DataFrame:
     """One row per id: latest date_ingestion, then latest date_demande, then the
     smallest by type_service, statut, commune, quartier, source_donnees,

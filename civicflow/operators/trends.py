@@ -99,6 +99,26 @@ def same_day_duplicate_reports(fact: DataFrame) -> DataFrame:
     return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), "day").distinct()
 
 
+def repeat_report_groups(fact: DataFrame) -> DataFrame:
+    """Probable repeat reports, grouped: at least two ids with the same type, commune and
+    quartier (trimmed and lower-cased) on one UTC day.
+
+    One row per group and id: its reports, the group's number of ids, and first_id, the
+    id reported first (ties to the smallest). Rows without commune or quartier are left
+    out. Reports are reduced per id before groups form, and the result has a row per id
+    where pairs would grow with the square of a group.
+    """
+    place = ["day", "type_service", "commune", "quartier"]
+    ids = (fact.where(F.col("commune").isNotNull() & F.col("quartier").isNotNull())
+           .groupBy(F.to_date("date_demande").alias("day"), _norm("type_service").alias("type_service"),
+                    _norm("commune").alias("commune"), _norm("quartier").alias("quartier"), "id")
+           .agg(F.count(F.lit(1)).alias("reports"), F.min("date_demande").alias("first")))
+    groups = (ids.groupBy(*place).agg(F.count(F.lit(1)).alias("group_size"),
+                                      F.min_by("id", F.struct("first", "id")).alias("first_id"))
+              .where("group_size >= 2"))
+    return ids.join(groups, place).select(*place, "id", "reports", "group_size", "first_id")
+
+
 def approx_daily_volume_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per commune: days with requests (exact) and approximate p50 / p90 of the
     daily counts (``percentile_approx`` returns observed values)."""

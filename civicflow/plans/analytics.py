@@ -4,6 +4,7 @@ with SQL stating the exact fact-table ones over the same tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicflow.operators import documents as DOC
 from civicflow.operators import history as HI
@@ -46,6 +47,12 @@ def approx_median_resolution_by_type(spark: SparkSession, tables_dir: str) -> Da
     return HI.approx_median_resolution_by_type(_keyed(spark, tables_dir))
 
 
+def closure_curve_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of requests still open after each number of days, per service type."""
+    until = TB.intake_docs(spark, tables_dir).agg(F.max("received_at"))
+    return HI.closure_curve_by_type(_keyed(spark, tables_dir), until.scalar())
+
+
 def open_backlog_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests open, closed or otherwise at the start of each month."""
     return HI.open_backlog_month_end(_keyed(spark, tables_dir))
@@ -72,6 +79,12 @@ def link_request_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ID.link_request_identities(TB.intake_docs(spark, tables_dir))
 
 
+def consolidate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current record per request from all documents that belong to it."""
+    use_utc(spark)
+    return ID.consolidate_requests(TB.intake_docs(spark, tables_dir))
+
+
 def comment_top_terms(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Most frequent comment terms per standard service type."""
     use_utc(spark)
@@ -114,6 +127,11 @@ def same_day_duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFram
     return TR.same_day_duplicate_reports(_fact(spark, tables_dir))
 
 
+def repeat_report_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat reports of one problem by place and day, with the first of each group."""
+    return TR.repeat_report_groups(_fact(spark, tables_dir))
+
+
 def approx_daily_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and 90th percentile of daily requests per municipality."""
     return TR.approx_daily_volume_quantiles(_fact(spark, tables_dir))
@@ -154,6 +172,16 @@ WITH k AS (SELECT DISTINCT lower(trim(type_service)) AS t, lower(trim(commune))
 SELECT DISTINCT a.id AS id_a, b.id AS id_b, a.day
 FROM k a JOIN k b ON a.t = b.t AND a.c = b.c AND a.q = b.q AND a.day = b.day AND a.id < b.id"""
 
+REPEAT_REPORT_GROUPS_SQL = """
+WITH i AS (SELECT CAST(date_demande AS DATE) AS day, lower(trim(type_service)) AS type_service,
+                  lower(trim(commune)) AS commune, lower(trim(quartier)) AS quartier, id,
+                  count(*)::BIGINT AS reports, min(date_demande) AS first
+           FROM published_requests WHERE commune IS NOT NULL AND quartier IS NOT NULL GROUP BY 1, 2, 3, 4, 5)
+SELECT day, type_service, commune, quartier, id, reports, count(*) OVER w::BIGINT AS group_size,
+       first_value(id) OVER (PARTITION BY day, type_service, commune, quartier ORDER BY first, id) AS first_id
+FROM i WINDOW w AS (PARTITION BY day, type_service, commune, quartier)
+QUALIFY count(*) OVER w >= 2"""
+
 OUTAGE_BURSTS_SQL = """
 WITH r AS (SELECT commune, quartier, date_demande FROM published_requests
            WHERE type_service = 'eclairage' AND commune IS NOT NULL AND quartier IS NOT NULL),

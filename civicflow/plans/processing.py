@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow import config
 from civicflow.operators import clean as C
+from civicflow.operators import documents as DOC
+from civicflow.operators import harmonize as H
 from civicflow.operators import quality as Q
+from civicflow.operators import standardize as SD
 from civicflow.operators import stats as ST
 from civicflow.session import use_utc, work_dir
 from civicflow.sources import tables as TB
@@ -29,6 +32,18 @@ def clean_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.clean_requests(_raw(spark, tables_dir))
 
 
+def standardize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned requests with one spelling per type, municipality and status."""
+    return SD.standardize_requests(clean_requests(spark, tables_dir))
+
+
+def reconcile_published(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that the published fact table lacks, holds in excess or shows
+    differently from the document store."""
+    stored = H.harmonize(DOC.object_documents(TB.request_store(spark, tables_dir)), keep=())
+    return Q.reconcile_published(C.clean_requests(stored), _fact(spark, tables_dir))
+
+
 def stats_by_type_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The resolution aggregate per (service type, municipality) of the cleaned RAW rows."""
     return ST.stats_by_type_commune(clean_requests(spark, tables_dir))

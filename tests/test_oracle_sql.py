@@ -35,6 +35,7 @@ CASES = [
     (analytics.daily_counts_by_commune, analytics.DAILY_COUNTS_BY_COMMUNE_SQL, False),
     (analytics.year_over_year_by_type, analytics.YEAR_OVER_YEAR_BY_TYPE_SQL, False),
     (analytics.same_day_duplicate_reports, analytics.SAME_DAY_DUPLICATE_REPORTS_SQL, False),
+    (analytics.repeat_report_groups, analytics.REPEAT_REPORT_GROUPS_SQL, False),
     (analytics.outage_bursts, analytics.OUTAGE_BURSTS_SQL, False),
     (analytics.spike_alerts, analytics.SPIKE_ALERTS_SQL, False),
     (analytics.heavy_hitter_districts, analytics.HEAVY_HITTER_DISTRICTS_SQL, True),
