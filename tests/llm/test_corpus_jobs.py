@@ -195,8 +195,8 @@ def test_article_texts(spark):
 def test_long_first_section_does_not_hide_later_ones():
     section = lambda k, n: f"<section id=s{k}>" + f"<p>Part {k} of it</p>" * n + "</section>"
     page = "<html><body><div id=text>" + section(1, 700) + "".join(section(k, 3) for k in range(2, 6)) + "</div></body></html>"
-    assert html.article_path(html.infer([page]), False) == "html/body/div.text"
-    assert html.main_text(page, None).endswith("Part 5 of it")
+    assert html.learn([page]).path == ["html", "body", "div text"]
+    assert html.main_text(page).endswith("Part 5 of it")
 
 
 def test_held_out_accuracy_of_toxicity_and_quality(spark):
