@@ -2,8 +2,9 @@
 
 A host's standing spreads over the link graph. Trust starts at hosts whose pages the
 rules allow and follows links, as in personalised PageRank; distrust starts at hosts
-whose pages they block and goes against the links, to the hosts that point there. A
-host is blocked when its distrust exceeds its trust by ``MARGIN``.
+whose pages they block and goes against the links, to the hosts that point there, by
+the share of their pages' links that do. A host is blocked when its distrust exceeds
+its trust by ``MARGIN``; a single link from a large host does not matter.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ RULES = [
 ]
 
 #: Share of a host's score that comes over links, and the change at which it is settled.
-DAMPING, SETTLED, MOST_STEPS = 0.85, 0.001, 50
+DAMPING, SETTLED = 0.85, 0.001
 MARGIN = 0.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -55,9 +56,11 @@ def rule_column(rules: list[tuple[str, str, str]], value: int | None = None) ->
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """``host`` and ``score``: 1 - DAMPING of the seed's score plus DAMPING of what the
     links (``source``, ``target``, ``share``) bring, over 1 - DAMPING, so that a host
-    without links keeps its seed's score. Every step is checkpointed."""
+    without links keeps its seed's score. Steps go on until the scores are settled, which
+    they always are in the end: the shares that leave a host, or those that reach it, add
+    up to one at most, so each step damps the change. Every step is checkpointed."""
     scores = cut_lineage(seeds.select("host", F.col("seed").alias("score")))
-    for _ in range(MOST_STEPS):
+    while True:
         brought = (links.join(scores, links.source == scores.host)
                    .groupBy(F.col("target").alias("host")).agg(F.sum(F.col("share") * F.col("score")).alias("brought")))
         new = cut_lineage(seeds.join(brought, "host", "full")
@@ -66,8 +69,7 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
                   .agg(F.max(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))))).first()[0])
         scores = new
         if (change or 0) < SETTLED:
-            break
-    return scores
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -79,21 +81,24 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     named = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     ruled = named.select("*", rule_column(rules).alias("rule"), rule_column(rules, 0).alias("stated"))
     hosts = cut_lineage(ruled.groupBy("host").agg(
+        F.count("*").alias("pages"),
         F.avg((F.coalesce("stated", F.lit("")) == "allow").cast("double")).alias("allowed"),
         F.avg((F.coalesce("stated", F.lit("")) == "block").cast("double")).alias("blocked")))
     links = (pages.where(F.col("html").contains("//"))
-             .select(url_host("url").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("target"))
+             .select(url_host("url").alias("source"), F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)).alias("targets"))
+             .select("source", (1 / F.size("targets")).alias("part"), F.explode("targets").alias("target"))
              .withColumn("target", F.translate("target", _UPPER, _LOWER))
-             .where("source != '' and source != target").groupBy("source", "target").count())
+             .where("source != '' and source != target").groupBy("source", "target")
+             .agg(F.count("*").alias("count"), F.sum("part").alias("parts")))
     links = cut_lineage(links)
-
-    def shared(out: str, into: str) -> DataFrame:
-        total = links.groupBy(out).agg(F.sum("count").alias("total"))
-        return links.join(total, out).select(F.col(out).alias("source"), F.col(into).alias("target"),
-                                             (F.col("count") / F.col("total")).alias("share"))
-
-    trust = spread(hosts.select("host", F.col("allowed").alias("seed")), shared("source", "target"))
-    distrust = spread(hosts.select("host", F.col("blocked").alias("seed")), shared("target", "source"))
+    total = links.groupBy("source").agg(F.sum("count").alias("total"))
+    forward = links.join(total, "source").select("source", "target", (F.col("count") / F.col("total")).alias("share"))
+    # a page's links share its weight, and all pages of a host count, with links or without
+    against = links.join(hosts, links.source == hosts.host).select(
+        F.col("target").alias("source"), F.col("source").alias("target"), (F.col("parts") / F.col("pages")).alias("share"))
+
+    trust = spread(hosts.select("host", F.col("allowed").alias("seed")), forward)
+    distrust = spread(hosts.select("host", F.col("blocked").alias("seed")), against)
     bad = (distrust.withColumnRenamed("score", "distrust").join(trust.withColumnRenamed("score", "trust"), "host", "left")
            .where(F.col("distrust") > F.coalesce("trust", F.lit(0.0)) + MARGIN).select("host", F.lit("block").alias("standing")))
     return (ruled.join(bad, "host", "left")

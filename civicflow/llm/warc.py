@@ -3,7 +3,8 @@
 Pages with the same payload are stored once: the latest is a response record, the
 others revisit it. Every record carries SHA-1 digests of its block and payload. The
 reader goes through an archive from start to end: it inflates one member at a time,
-cuts the record by its content length and verifies both digests.
+cuts the record by its content length and verifies both digests. It takes archives of
+other writers too, with any record ids and types.
 """
 
 from __future__ import annotations
@@ -29,15 +30,16 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def open_file(path: str, mode: str) -> BinaryIO:
-    """A stream to or from a path of any storage that Arrow knows by its scheme."""
+    """A stream of plain bytes to or from a path of any storage that Arrow knows by its
+    scheme; by default Arrow would compress files named .gz once more."""
     from pyarrow import fs
     if path.startswith("file:"):
         path = "/" + path.removeprefix("file:").lstrip("/")
     system, path = fs.FileSystem.from_uri(path)
     if mode == "w":
         system.create_dir(path.rpartition("/")[0], recursive=True)
-        return system.open_output_stream(path)
-    return system.open_input_stream(path)
+        return system.open_output_stream(path, compression=None)
+    return system.open_input_stream(path, compression=None)
 
 
 def digest(data: bytes) -> str:
@@ -84,23 +86,41 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
 
+def _matches(stated: str | None, data: bytes) -> bool:
+    """Whether a stated SHA-1 digest is that of the data; without one, nothing is verified."""
+    return bool(stated) and stated.lower().startswith("sha1:") and stated[5:].upper() == digest(data)
+
+
+def _page(record_id: str | None) -> int | None:
+    """The page of a record id that ``record`` made."""
+    number = (record_id or "").removeprefix(_PREFIX)
+    return int(number) if record_id and number != record_id and number.lstrip("-").isdecimal() else None
+
+
 def parse(member: bytes) -> dict:
-    """One record: its page, type, payload and whether length and digests hold."""
+    """One record: its ids, type, payload and whether length and digests hold. Records
+    that hold no HTTP message, such as warcinfo, have their whole block as payload."""
     head, _, rest = member.partition(b"\r\n\r\n")
     fields = _fields(head)
     length = int(fields["content-length"])
     block = rest[:length]
-    http, _, payload = block.partition(b"\r\n\r\n")
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    else:
+        http, payload = b"", block
     revisit = fields["warc-type"] == "revisit"
-    page = lambda name: int(fields[name].strip("<>").removeprefix(_PREFIX)) if name in fields else None
-    stated = fields["warc-payload-digest"].removeprefix("sha1:")
+    record_id, refers_to = (fields[x].strip("<>") if x in fields else None for x in ("warc-record-id", "warc-refers-to"))
+    stated = fields.get("warc-payload-digest")
+    original = _fields(http).get("content-length", "")
     return {
-        "page_id": page("warc-record-id"), "record_type": fields["warc-type"], "url": fields["warc-target-uri"],
+        "page_id": _page(record_id), "record_id": record_id, "record_type": fields["warc-type"],
+        "url": fields["warc-target-uri"].strip("<>") if "warc-target-uri" in fields else None,
         "payload": None if revisit else payload,
-        "payload_bytes": int(_fields(http)["content-length"]) if revisit else len(payload),
-        "payload_digest": stated, "refers_to": page("warc-refers-to"),
-        "verified": len(block) == length and rest[length:] == b"\r\n\r\n"
-                    and fields["warc-block-digest"] == f"sha1:{digest(block)}" and (revisit or digest(payload) == stated),
+        "payload_bytes": len(payload) if not revisit else int(original) if original.isdecimal() else None,
+        "payload_digest": stated.partition(":")[2] if stated else None,
+        "refers_to": _page(refers_to), "refers_to_id": refers_to,
+        "verified": len(block) == length and rest[length:] == b"\r\n\r\n" and _matches(fields.get("warc-block-digest"), block)
+                    and (revisit or not http or _matches(stated, payload)),
     }
 
 
@@ -121,8 +141,9 @@ def _written(folder: str, date: str):
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("url", pa.string()), ("payload", pa.binary()),
-                        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("verified", pa.bool_())])
+    schema = pa.schema([("page_id", pa.int64()), ("record_id", pa.string()), ("record_type", pa.string()), ("url", pa.string()), ("payload", pa.binary()),
+                        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("refers_to_id", pa.string()),
+                        ("verified", pa.bool_())])
     for batch in batches:
         for path in batch.column("path").to_pylist():
             with open_file(path, "r") as stream:
@@ -158,13 +179,15 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 
 def read_archives(files: DataFrame) -> DataFrame:
-    """One row per record of the archives named in column ``path``: ``page_id``,
+    """One row per record of the archives named in column ``path``: ``record_id``,
     ``record_type``, ``url``, ``payload`` (null for revisits), ``payload_bytes`` and
-    ``payload_digest`` of the full payload, ``refers_to`` and ``verified``."""
+    ``payload_digest`` of the full payload, ``refers_to_id`` and ``verified``, which is
+    false where a digest is missing. ``page_id`` and ``refers_to`` name the pages of
+    records that ``write_archives`` wrote and are null for others."""
     tasks = max(1, files.count())
     return files.select("path").repartition(tasks, "path").mapInArrow(
-        _read, "page_id long, record_type string, url string, payload binary, payload_bytes long, "
-               "payload_digest string, refers_to long, verified boolean")
+        _read, "page_id long, record_id string, record_type string, url string, payload binary, payload_bytes long, "
+               "payload_digest string, refers_to long, refers_to_id string, verified boolean")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
