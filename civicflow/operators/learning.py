@@ -18,6 +18,7 @@ from civicflow.functions import json as J
 from civicflow.functions import text as TX
 from civicflow.operators import harmonize as H
 from civicflow.operators.ranking import top_n_per_group
+from civicflow.operators.standardize import standardize_statuses
 
 
 def comments(docs: DataFrame) -> DataFrame:
@@ -51,11 +52,14 @@ def predict_service_type(docs: DataFrame, features: int = 1 << 18) -> DataFrame:
     Training uses labelled rows (standard type, non-empty comment) with
     seq mod 5 != 0; rows with seq mod 5 == 0 are held out for evaluation.
     Features are hashed term counts weighted by IDF; the model is multinomial
-    naive Bayes, a single pass of aggregates over the training rows.
+    naive Bayes, a single pass of aggregates over the training rows. Without any
+    labelled row there is nothing to learn, and every document gets the first type.
     """
     rows = comments(docs).where(F.col("comment") != "").withColumn("terms", TX.terms(F.col("comment")))
     labelled = rows.where(F.col("type").isin(list(config.SERVICE_TYPES)))
     train = labelled.where(F.pmod(F.col("seq"), F.lit(5)) != 0)
+    if train.isEmpty():
+        return rows.select("seq", F.lit(config.SERVICE_TYPES[0]).alias("predicted_type"))
     indexer = StringIndexer(inputCol="type", outputCol="label", stringOrderType="alphabetAsc")
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=features)
     idf = IDF(inputCol="tf", outputCol="features")
@@ -72,7 +76,8 @@ def predict_resolution(docs: DataFrame) -> DataFrame:
 
     Requests are the stored keys with their latest merged state (doc_key,
     harmonised fields); closed keys are positives, other non-open keys
-    negatives. A logistic regression on one-hot features is fitted on keys that
+    negatives. Spellings of a status count as one, so the model does not take a
+    request marked CLOSED for one that never closed. A logistic regression on one-hot features is fitted on keys that
     are no longer open and applied to the open ones.
     """
     status = H.resolve_status(F.col("doc"))
@@ -85,6 +90,7 @@ def predict_resolution(docs: DataFrame) -> DataFrame:
         *[F.max_by(c, "seq").alias(c) for c in ("statut",)],
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("seq"))).alias(c)
           for c in ("type", "commune", "month", "channel")])
+    latest = standardize_statuses(latest)
     cats = ["type", "commune", "month", "channel"]
     filled = latest.select("doc_key", "statut", *[F.coalesce(F.nullif(F.col(c).cast("string"), F.lit("")), F.lit("?")).alias(c) for c in cats])
     is_open = F.col("statut").isin(list(config.JOB_OPEN))

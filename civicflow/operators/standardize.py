@@ -42,6 +42,11 @@ def _status(folded: Column) -> Column:
             .when(name.isin(*config.STANDARD_CLOSED), F.lit("fermée")))
 
 
+def standardize_statuses(rows: DataFrame, column: str = "statut") -> DataFrame:
+    """The rows with 'ouverte' or 'fermée' for every status that is a variant of either."""
+    return replace_spellings(rows, column, spellings(rows, column).withColumn("standard", _status(F.col("folded"))))
+
+
 def standardize_requests(fact: DataFrame) -> DataFrame:
     """The same rows with one spelling per value.
 
@@ -50,11 +55,11 @@ def standardize_requests(fact: DataFrame) -> DataFrame:
     either. Coordinates are kept only as a pair in range that is not (0, 0). Doing it
     again changes nothing.
     """
-    types, communes, statuses = (spellings(fact, c) for c in ("type_service", "commune", "statut"))
+    types, communes = spellings(fact, "type_service"), spellings(fact, "commune")
     out = replace_spellings(fact, "type_service", types.where(F.col("folded").isin(*config.SERVICE_TYPES))
                             .withColumn("standard", F.col("folded")))
     out = replace_spellings(out, "commune", communes.join(most_frequent_spelling(communes), "folded"))
-    out = replace_spellings(out, "statut", statuses.withColumn("standard", _status(F.col("folded"))))
+    out = standardize_statuses(out)
     lat, lon = F.col("latitude"), F.col("longitude")
     located = lat.between(-90, 90) & lon.between(-180, 180) & ((lat != 0) | (lon != 0))
     return out.withColumns({"latitude": F.when(located, lat), "longitude": F.when(located, lon)}).select(*fact.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from civicflow.operators.harmonize import run_time
 from civicflow.operators.ordered import previous_value, running_count
 from civicflow.operators.ranking import top_n_per_group
 
@@ -153,14 +154,16 @@ def stratified_sample(fact: DataFrame, column: str = "type_service", n: int = 20
     return top.select(*cols)
 
 
-def forecast_monthly_requests(fact: DataFrame, horizon: int = 3, seasons: int = 12) -> DataFrame:
+def forecast_monthly_requests(fact: DataFrame, horizon: int = 3, seasons: int = 12, at=None) -> DataFrame:
     """Forecast of the next ``horizon`` months per (type, commune): the mean of
     the last ``seasons`` months (empty months counted as zero) plus a linear
     trend fitted over the same months by least squares, floored at zero.
 
     All sums are per-group aggregates; history months are numbered from the
-    table's last month, so no per-group calendar is materialised.
+    table's last month, so no per-group calendar is materialised. Requests dated after
+    the run time ``at`` (now by default) are mistakes and are left out.
     """
+    fact = fact.where(F.col("date_demande") <= run_time(at))
     monthly = (fact.where(F.col("commune").isNotNull())
                .groupBy("type_service", "commune", "annee", "mois").agg(F.count(F.lit(1)).alias("n"))
                .withColumn("m", F.col("annee") * 12 + F.col("mois") - 1))

@@ -213,7 +213,7 @@ def publish_warehouse_tables(spark: SparkSession, tables_dir: str, location: str
     clean_path = work_dir(spark, "cleaned")
     clean.write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
-    violations = Q.constraint_violations(clean).select(F.sum("violations")).scalar()
+    violations = F.lit(Q.constraint_violations(clean).agg(F.sum("violations")).first()[0]).cast("bigint")
     tables = warehouse_tables(clean, at)
     location = location or work_dir(spark, "warehouse")
     results = []
