@@ -146,3 +146,15 @@ def test_duplicates_law(spark, small):
     objects = [model.parse_object(r[4]) for r in _table(small, "intake_docs")]
     objects = [json.dumps(o, sort_keys=True) for o in objects if o is not None]
     assert sum(r.copies for r in dups) == len(objects) - len(set(objects)) + len(dups)
+
+
+def test_a_body_is_parsed_once(spark):
+    ops = U.incoming_operations(_intake(spark, ['{"_id":"a"}', '{"_id":"b"} 1', "{}"])).where("key is not null")
+    assert ops._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    assert [r.key for r in ops.where("o1 < 2").collect()] == ["a"]
+
+
+def test_a_single_row_group_is_dealt_over_the_tasks(spark, tmp_path):
+    _intake(spark, ["{}"] * 1000).coalesce(1).write.parquet(f"{tmp_path}/intake_docs.parquet")
+    read = TB.intake_docs(spark, str(tmp_path))
+    assert read.select(F.spark_partition_id()).distinct().count() > 1
