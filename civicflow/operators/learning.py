@@ -52,10 +52,11 @@ def predict_service_type(docs: DataFrame, features: int = 1 << 18) -> DataFrame:
     Training uses labelled rows (standard type, non-empty comment) with
     seq mod 5 != 0; rows with seq mod 5 == 0 are held out for evaluation.
     Features are hashed term counts weighted by IDF; the model is multinomial
-    naive Bayes, a single pass of aggregates over the training rows. Without any
+    naive Bayes, a single pass of aggregates over the training rows. Every stage reads
+    the terms again, so they are persisted. Without any
     labelled row there is nothing to learn, and every document gets the first type.
     """
-    rows = comments(docs).where(F.col("comment") != "").withColumn("terms", TX.terms(F.col("comment")))
+    rows = comments(docs).where(F.col("comment") != "").select("seq", "type", TX.terms(F.col("comment")).alias("terms")).persist()
     labelled = rows.where(F.col("type").isin(list(config.SERVICE_TYPES)))
     train = labelled.where(F.pmod(F.col("seq"), F.lit(5)) != 0)
     if train.isEmpty():
