@@ -93,7 +93,7 @@ def predict_resolution(docs: DataFrame) -> DataFrame:
           for c in ("type", "commune", "month", "channel")])
     latest = standardize_statuses(latest)
     cats = ["type", "commune", "month", "channel"]
-    filled = latest.select("doc_key", "statut", *[F.coalesce(F.nullif(F.col(c).cast("string"), F.lit("")), F.lit("?")).alias(c) for c in cats])
+    filled = latest.select("doc_key", "statut", *[F.coalesce(F.nullif(F.col(c).cast("string"), F.lit("")), F.lit("?")).alias(c) for c in cats]).persist()
     is_open = F.col("statut").isin(list(config.JOB_OPEN))
     closed = F.col("statut").isin(list(config.JOB_CLOSED))
     train = filled.where(~is_open).withColumn("label", closed.cast("double"))
